@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Each statement reads the input tables as views named after them and returns
+the same rows as the Spark query of the same name.
+"""
+
+QUERIES: dict[str, str] = {}
