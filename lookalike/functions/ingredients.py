@@ -76,6 +76,8 @@ def _java(pattern: str) -> str:
     return pattern.replace(r"\s]", "\0]").replace(r"\s", WS).replace("\0]", r"\s\x1c-\x1f]")
 
 
+_LABELS_REGEX = "(?iU)^" + "".join(f"(?:{_java(p)})?{WS}*" for p in LABEL_PATTERNS)
+_SEPARATORS_REGEX = rf"(?U){WS}*[|*·•.]{WS}*"
 _FOOTNOTE_REGEX = "(?iU)" + "|".join(f"(?:{_java(p)})" for p in FOOTNOTE_PATTERNS)
 _COLOUR_CODE_REGEX = rf"(?U)^CI{WS}+\d+$"
 
@@ -93,16 +95,20 @@ def strip_list_labels(c: Column | str) -> Column:
 
 
 def normalize_list_text(c: Column | str) -> Column:
-    """Canonical upper-case list text; null or blank text gives ''."""
-    raw = col_(c)
-    out = collapse_whitespace(raw)
-    out = strip_list_labels(out)
+    """Canonical upper-case list text; null or blank text gives ''.
+
+    The seven label patterns are tried in order, each anchored where the
+    previous one (and the whitespace after it) ended, as one anchored regex.
+    The separators are one character class: a run of whitespace next to any
+    separator goes with it either way.
+    """
+    collapsed = collapse_whitespace(c)
+    out = F.regexp_replace(collapsed, _LABELS_REGEX, "")
     for pattern in WATER_PARENTHETICALS:
         out = F.regexp_replace(out, "(?iU)" + pattern, "")
-    for sep in SEPARATORS:
-        out = F.regexp_replace(out, rf"(?U){WS}*{sep}{WS}*", ",")
+    out = F.regexp_replace(out, _SEPARATORS_REGEX, ",")
     out = strip_unicode(F.upper(out))
-    return F.when(raw.isNull() | (strip_unicode(raw) == ""), F.lit("")).otherwise(out)
+    return F.when(F.coalesce(F.trim(collapsed) == "", F.lit(True)), F.lit("")).otherwise(out)
 
 
 def split_ingredients(normalized: Column | str) -> Column:
@@ -147,12 +153,10 @@ def is_colour_code(synonym: Column) -> Column:
     return F.coalesce(synonym.rlike(_COLOUR_CODE_REGEX), F.lit(False))
 
 
-def ingredient_list(c: Column | str) -> Column:
-    """Ordered, duplicate-free canonical tokens of an ingredient text.
+def ingredient_list_by_token(c: Column | str) -> Column:
+    """Ordered, duplicate-free canonical tokens, cleaning each token on its own.
 
-    Null, blank and all-noise texts give an empty array. Each stage is its own
-    array function, so every token step is evaluated once per token.
-    ``array_distinct`` keeps the first occurrence, so positions follow the list.
+    The step-by-step form of :func:`ingredient_list`, used by the token reports.
     """
     pieces = split_ingredients(normalize_list_text(c))
     cleaned = F.transform(pieces, clean_token)
@@ -160,3 +164,34 @@ def ingredient_list(c: Column | str) -> Column:
     synonyms = F.transform(kept, apply_synonym)
     good = F.filter(synonyms, lambda t: ~is_short(t) & ~is_colour_code(t))
     return F.array_distinct(good)
+
+
+def _clean_protected_text(protected: Column) -> Column:
+    """The token cleaning of :func:`clean_token`, applied to the whole protected text.
+
+    Once digit commas are protected, every comma ends a token, so each rule can
+    be written so that it never crosses a comma: the slash cuts run to the end
+    of their token, parentheticals may not contain a comma, and a percentage is
+    only removed after a character of its own token.
+    """
+    out = F.regexp_replace(protected, r"/[^,]*", "")
+    out = F.regexp_replace(out, r"\\[^,]*", "")
+    out = F.regexp_replace(out, rf"(?U){WS}*\([^),]*\)", "")
+    return F.regexp_replace(out, rf"(?U)(?<=[^,\s\x1c-\x1f]){WS}+\d+\.?\d*{WS}*%", "")
+
+
+def ingredient_list(c: Column | str) -> Column:
+    """Ordered, duplicate-free canonical tokens of an ingredient text.
+
+    Null, blank and all-noise texts give an empty array. The per-token cleaning
+    runs as four passes over the whole text, so only the footnote, synonym and
+    length checks run per token. ``array_distinct`` keeps the first occurrence,
+    so positions follow the list order.
+    """
+    protected = F.regexp_replace(normalize_list_text(c), r"(?U)(\d),(\d)", "$1" + _PROTECTED + "$2")
+    pieces = F.split(_clean_protected_text(protected), ",", -1)
+    cleaned = F.transform(pieces, lambda t: strip_unicode(F.replace(t, F.lit(_PROTECTED), F.lit(","))))
+    kept = F.filter(cleaned, lambda t: ~is_footnote(t))
+    synonyms = F.transform(kept, apply_synonym)
+    good = F.filter(synonyms, lambda t: ~is_short(t) & ~is_colour_code(t))
+    return F.array_distinct(good)

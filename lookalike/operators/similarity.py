@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookalike.config import checkpoint_dir
+from lookalike.operators.ordering import number_rows
 from lookalike.schemas import BUDGET, PREMIUM
 
 MISSING_POSITION = 999
@@ -121,26 +123,38 @@ def product_dimension(silver: DataFrame) -> DataFrame:
     )
 
 
-def _premium_side(unit: DataFrame) -> DataFrame:
-    return unit.filter((F.col("source") == PREMIUM) & (F.col("unit_weight") != 0)).select(
-        F.col("product_id").alias("premium_id"),
-        F.col("url").alias("premium_url"),
-        brand_key("brand").alias("premium_brand_key"),
-        "ingredient",
-        F.col("unit_weight").alias("premium_weight"),
-        "premium_df",
-        "budget_df",
+def number_products(dimension: DataFrame) -> DataFrame:
+    """Dense integer keys: ``product_no`` in (source, url, name, id) order and ``brand_no``.
+
+    Within one catalog the product number orders like (url, name, id), the tie
+    rule of the ranking, so pairs can be aggregated and ranked on two integers.
+    Brands are numbered by their upper-cased text, null being a brand of its own,
+    so equal brand numbers mean equal brands under the brand rule.
+    """
+    numbered = number_rows(
+        dimension.select("product_id", "source", "url", "product_name", brand_key("brand").alias("brand_key")),
+        [F.col("source"), F.col("url"), F.col("product_name"), F.col("product_id")],
+        "product_no",
     )
+    brands = number_rows(numbered.select("brand_key").distinct(), [F.col("brand_key").asc_nulls_first()], "brand_no")
+    return numbered.join(brands, numbered["brand_key"].eqNullSafe(brands["brand_key"])).select(
+        "product_id", "source", "url", "product_name", numbered["brand_key"], "product_no", "brand_no"
+    )
+
 
+def keyed_vectors(unit: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Non-zero unit weights with the integer product and brand keys."""
+    return unit.filter(F.col("unit_weight") != 0).join(
+        numbers.select("product_id", "product_no", "brand_no"), "product_id"
+    ).select("source", "product_no", "brand_no", "ingredient", "unit_weight", "premium_df", "budget_df")
 
-def _budget_side(unit: DataFrame) -> DataFrame:
-    return unit.filter((F.col("source") == BUDGET) & (F.col("unit_weight") != 0)).select(
-        F.col("product_id").alias("budget_id"),
-        F.col("url").alias("budget_url"),
-        F.col("product_name").alias("budget_product_name"),
-        brand_key("brand").alias("budget_brand_key"),
+
+def _side(keyed: DataFrame, source: str, prefix: str) -> DataFrame:
+    return keyed.filter(F.col("source") == source).select(
+        F.col("product_no").alias(f"{prefix}_no"),
+        F.col("brand_no").alias(f"{prefix}_brand_no"),
         "ingredient",
-        F.col("unit_weight").alias("budget_weight"),
+        F.col("unit_weight").alias(f"{prefix}_weight"),
         "premium_df",
         "budget_df",
     )
@@ -153,78 +167,60 @@ def _choose_strategy(premium: DataFrame, plan: JoinPlan) -> str:
     return "broadcast" if rows * plan.row_bytes <= plan.broadcast_bytes else "salted"
 
 
-def _contributions(unit: DataFrame, plan: JoinPlan, other_brand_only: bool) -> DataFrame:
-    premium = _premium_side(unit)
-    budget = _budget_side(unit).drop("premium_df", "budget_df")
+def _contributions(keyed: DataFrame, plan: JoinPlan, other_brand_only: bool) -> DataFrame:
+    premium = _side(keyed, PREMIUM, "premium")
+    budget = _side(keyed, BUDGET, "budget")
     strategy = _choose_strategy(premium, plan)
-    premium = premium.drop("budget_df")
     if strategy == "broadcast":
-        joined = budget.join(F.broadcast(premium.drop("premium_df")), "ingredient")
+        joined = budget.drop("premium_df", "budget_df").join(
+            F.broadcast(premium.drop("premium_df", "budget_df")), "ingredient"
+        )
     else:
         # Salts per ingredient grow with its pair count premium_df * budget_df.
         salts = F.least(
             F.lit(plan.max_salts),
             F.greatest(F.lit(1), F.ceil(F.col("premium_df") * F.col("budget_df") / F.lit(plan.pairs_per_task))),
         ).cast("int")
-        unit_b = _budget_side(unit)
-        b = unit_b.withColumn("salt", F.pmod(F.xxhash64("budget_id"), salts.cast("long")).cast("int")).drop(
-            "premium_df", "budget_df"
+        b = budget.withColumn("salt", F.pmod(F.xxhash64("budget_no"), salts.cast("long")).cast("int"))
+        p = premium.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = b.drop("premium_df", "budget_df").join(p.drop("premium_df", "budget_df"), ["ingredient", "salt"]).drop(
+            "salt"
         )
-        p = _premium_side(unit).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(
-            "premium_df", "budget_df"
-        )
-        joined = b.join(p, ["ingredient", "salt"]).drop("salt")
     if other_brand_only:
-        joined = joined.filter(~F.col("premium_brand_key").eqNullSafe(F.col("budget_brand_key")))
+        joined = joined.filter(F.col("premium_brand_no") != F.col("budget_brand_no"))
     return joined.withColumn("contribution", F.col("premium_weight") * F.col("budget_weight"))
 
 
-def score_pairs(unit: DataFrame, plan: JoinPlan = JoinPlan(), other_brand_only: bool = False) -> DataFrame:
-    """Cross-catalog pairs that share a weighted ingredient, with their unrounded score.
+def score_pairs(keyed: DataFrame, plan: JoinPlan = JoinPlan(), other_brand_only: bool = False) -> DataFrame:
+    """``premium_no, budget_no, same_brand, score`` for cross-catalog pairs sharing a weighted ingredient.
 
-    ``unit`` is the output of :func:`normalize_vectors` (with product name and brand).
-    Pairs absent here score exactly 0. With ``other_brand_only`` same-brand pairs
-    are dropped before the sum, since no later step keeps them.
+    Pairs absent here score exactly 0. With ``other_brand_only`` same-brand
+    pairs are dropped before the sum, since no later step keeps them.
     """
-    joined = _contributions(unit, plan, other_brand_only)
-    return joined.groupBy(
-        "premium_id", "budget_id", "premium_url", "budget_url", "budget_product_name",
-        "premium_brand_key", "budget_brand_key",
-    ).agg(F.sum("contribution").alias("score"))
+    joined = _contributions(keyed, plan, other_brand_only)
+    return joined.groupBy("premium_no", "budget_no").agg(
+        F.sum("contribution").alias("score"),
+        F.first(F.col("premium_brand_no") == F.col("budget_brand_no")).alias("same_brand"),
+    )
 
 
 def exclude_trivial_matches(pairs: DataFrame, ceiling: float = DEFAULT_CEILING) -> DataFrame:
     """Drop pairs at or above the ceiling and pairs whose upper-cased brands are equal."""
-    return pairs.filter(
-        (F.col("score") < F.lit(ceiling)) & ~F.col("premium_brand_key").eqNullSafe(F.col("budget_brand_key"))
-    )
-
-
-def _rank_order() -> list[F.Column]:
-    return [
-        F.round("score", TIE_DECIMALS).desc(),
-        F.col("budget_url").asc(),
-        F.col("budget_product_name").asc(),
-        F.col("budget_id").asc(),
-    ]
+    return pairs.filter((F.col("score") < F.lit(ceiling)) & ~F.col("same_brand"))
 
 
 def top_k_matches(eligible: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Per premium product, its k best eligible pairs ranked 1..k without gaps.
 
-    Ties at 9 decimals go by budget url, then budget name. Spark plans the
-    ``rank <= k`` filter as a partial group limit before the shuffle.
+    Ties at 9 decimals go by the budget product number, which orders like
+    (budget url, budget name, id). Spark plans ``rank <= k`` as a partial group
+    limit before the shuffle, so only k rows per premium product and task move.
     """
-    w = Window.partitionBy("premium_id").orderBy(*_rank_order())
+    w = Window.partitionBy("premium_no").orderBy(F.round("score", TIE_DECIMALS).desc(), F.col("budget_no").asc())
     return eligible.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def fill_zero_matches(
-    ranked: DataFrame,
-    pairs: DataFrame,
-    dimension: DataFrame,
-    k: int = DEFAULT_K,
-) -> DataFrame:
+def fill_zero_matches(ranked: DataFrame, pairs: DataFrame, numbers: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Ranks m+1..k for premium products with m < k eligible positive matches.
 
     Candidates are budget products of another brand with no scored pair with the
@@ -234,68 +230,47 @@ def fill_zero_matches(
     products of each budget brand, and then within the first ``2 (k + M)`` of
     those: that bounded pool is all that is needed, and it is exact.
     """
-    premium = dimension.filter(F.col("source") == PREMIUM).select(
-        F.col("product_id").alias("premium_id"),
-        F.col("url").alias("premium_url"),
-        brand_key("brand").alias("premium_brand_key"),
-    )
-    have = ranked.groupBy("premium_id").agg(F.count("*").cast("int").alias("m"))
-    scored = pairs.filter(~F.col("premium_brand_key").eqNullSafe(F.col("budget_brand_key"))).groupBy("premium_id").agg(
-        F.collect_list("budget_id").alias("scored_ids")
+    premium = numbers.filter(F.col("source") == PREMIUM).select(
+        F.col("product_no").alias("premium_no"), F.col("brand_no").alias("premium_brand_no")
     )
-    short = (
-        premium.join(have, "premium_id", "left")
-        .withColumn("m", F.coalesce("m", F.lit(0)))
-        .filter(F.col("m") < k)
-        .join(scored, "premium_id", "left")
-        .withColumn("scored_ids", F.coalesce("scored_ids", F.array().cast("array<string>")))
+    have = ranked.groupBy("premium_no").agg(F.count("*").cast("int").alias("m"))
+    short = premium.join(have, "premium_no", "left").withColumn("m", F.coalesce("m", F.lit(0))).filter(F.col("m") < k)
+    scored = (
+        pairs.filter(~F.col("same_brand"))
+        .join(short.select("premium_no"), "premium_no", "left_semi")
+        .groupBy("premium_no")
+        .agg(F.collect_list("budget_no").alias("scored"))
     )
-    short = short.persist()
-    bound = short.agg(F.max(F.size("scored_ids")).alias("b")).collect()[0]["b"]
+    short = short.join(scored, "premium_no", "left").withColumn(
+        "scored", F.coalesce("scored", F.array().cast("array<int>"))
+    ).persist()
+    bound = short.agg(F.max(F.size("scored")).alias("b")).collect()[0]["b"]
     if bound is None:
         short.unpersist()
-        return _empty_fill(ranked)
+        return ranked.sparkSession.createDataFrame([], "premium_no int, budget_no int, rank int")
     depth = k + int(bound)
-
-    budget = dimension.filter(F.col("source") == BUDGET).select(
-        F.col("product_id").alias("budget_id"),
-        F.col("url").alias("budget_url"),
-        F.col("product_name").alias("budget_product_name"),
-        brand_key("brand").alias("budget_brand_key"),
+    budget = numbers.filter(F.col("source") == BUDGET).select(
+        F.col("product_no").alias("budget_no"), F.col("brand_no").alias("budget_brand_no")
     )
-    per_brand = Window.partitionBy("budget_brand_key").orderBy("budget_url", "budget_product_name", "budget_id")
+    per_brand = Window.partitionBy("budget_brand_no").orderBy("budget_no")
     capped = budget.withColumn("r", F.row_number().over(per_brand)).filter(F.col("r") <= depth).drop("r")
-    pool = capped.orderBy("budget_url", "budget_product_name", "budget_id").limit(2 * depth)
-    pool_row = pool.agg(
-        F.array_sort(F.collect_list(F.struct("budget_url", "budget_product_name", "budget_id", "budget_brand_key"))).alias(
-            "pool"
-        )
-    )
-    joined = short.crossJoin(F.broadcast(pool_row))
+    pool = capped.orderBy("budget_no").limit(2 * depth)
+    pool_row = pool.agg(F.array_sort(F.collect_list(F.struct("budget_no", "budget_brand_no"))).alias("pool"))
     picked = F.slice(
         F.filter(
             "pool",
-            lambda x: ~x["budget_brand_key"].eqNullSafe(F.col("premium_brand_key"))
-            & ~F.array_contains(F.col("scored_ids"), x["budget_id"]),
+            lambda x: (x["budget_brand_no"] != F.col("premium_brand_no")) & ~F.array_contains(F.col("scored"), x["budget_no"]),
         ),
         1,
         F.lit(k) - F.col("m"),
     )
-    out = joined.select("premium_id", "premium_url", "m", F.posexplode(picked).alias("i", "c")).select(
-        "premium_id",
-        "premium_url",
-        F.col("c.budget_id").alias("budget_id"),
-        F.col("c.budget_url").alias("budget_url"),
-        F.col("c.budget_product_name").alias("budget_product_name"),
+    # pool_row is one row holding at most 2 (k + M) candidates.
+    out = short.crossJoin(F.broadcast(pool_row)).select("premium_no", "m", F.posexplode(picked).alias("i", "c"))
+    return out.select(
+        "premium_no",
+        F.col("c.budget_no").alias("budget_no"),
         (F.col("m") + F.col("i") + 1).cast("int").alias("rank"),
     )
-    return out
-
-
-def _empty_fill(ranked: DataFrame) -> DataFrame:
-    return ranked.sparkSession.createDataFrame(
-        [], "premium_id string, premium_url string, budget_id string, budget_url string, budget_product_name string, rank int"
-    )
 
 
 def unit_vectors(silver: DataFrame) -> DataFrame:
@@ -304,43 +279,50 @@ def unit_vectors(silver: DataFrame) -> DataFrame:
 
 
 def rank_matches(
-    silver: DataFrame,
+    unit: DataFrame,
+    numbers: DataFrame,
     k: int = DEFAULT_K,
     ceiling: float = DEFAULT_CEILING,
     plan: JoinPlan = JoinPlan(),
     fill: bool = True,
 ) -> DataFrame:
-    """``premium_id, budget_id, score, rank`` for the k best candidates of every premium product."""
-    unit = unit_vectors(silver)
-    pairs = score_pairs(unit, plan, other_brand_only=True)
-    ranked = top_k_matches(exclude_trivial_matches(pairs, ceiling), k).select(
-        "premium_id", "budget_id", "score", "rank"
-    )
-    if not fill:
-        return ranked
-    zero = fill_zero_matches(ranked, pairs, product_dimension(silver), k).select(
-        "premium_id", "budget_id", F.lit(0.0).alias("score"), "rank"
-    )
-    return ranked.unionByName(zero)
+    """``premium_no, budget_no, score, rank`` for the k best candidates of every premium product.
+
+    The compact pair table is computed once and kept for the ranking and the
+    zero-score fill; the small ranked result is checkpointed before it is released.
+    """
+    pairs = score_pairs(keyed_vectors(unit, numbers), plan, other_brand_only=True).persist()
+    ranked = top_k_matches(exclude_trivial_matches(pairs, ceiling), k).select("premium_no", "budget_no", "score", "rank")
+    if fill:
+        zero = fill_zero_matches(ranked, pairs, numbers, k).select(
+            "premium_no", "budget_no", F.lit(0.0).alias("score"), "rank"
+        )
+        ranked = ranked.unionByName(zero)
+    checkpoint_dir(unit.sparkSession)
+    result = ranked.checkpoint(eager=True)
+    pairs.unpersist()
+    return result
+
+
+def with_product_columns(df: DataFrame, numbers: DataFrame, dimension: DataFrame, sides=("premium", "budget")) -> DataFrame:
+    """Replace ``<side>_no`` keys by the products' id, name, brand, price and url."""
+    meta = numbers.select("product_id", "product_no").join(dimension, "product_id")
+    for side in sides:
+        m = meta.select(
+            F.col("product_no").alias(f"{side}_no"),
+            F.col("product_id").alias(f"{side}_id"),
+            F.col("product_name").alias(f"{side}_product_name"),
+            F.col("brand").alias(f"{side}_brand"),
+            F.col("price_eur").alias(f"{side}_price_eur"),
+            F.col("url").alias(f"{side}_url"),
+        )
+        df = df.join(m, f"{side}_no")
+    return df
 
 
-def attach_product_metadata(ranked: DataFrame, dimension: DataFrame) -> DataFrame:
+def attach_product_metadata(ranked: DataFrame, numbers: DataFrame, dimension: DataFrame) -> DataFrame:
     """Gold: both products' id, name, brand, price and url, score rounded to 4 places."""
-    p = dimension.select(
-        F.col("product_id").alias("premium_id"),
-        F.col("product_name").alias("premium_product_name"),
-        F.col("brand").alias("premium_brand"),
-        F.col("price_eur").alias("premium_price_eur"),
-        F.col("url").alias("premium_url"),
-    )
-    b = dimension.select(
-        F.col("product_id").alias("budget_id"),
-        F.col("product_name").alias("budget_product_name"),
-        F.col("brand").alias("budget_brand"),
-        F.col("price_eur").alias("budget_price_eur"),
-        F.col("url").alias("budget_url"),
-    )
-    return ranked.join(p, "premium_id").join(b, "budget_id").select(
+    return with_product_columns(ranked, numbers, dimension).select(
         "premium_id", "premium_product_name", "premium_brand", "premium_price_eur", "premium_url",
         "budget_id", "budget_product_name", "budget_brand", "budget_price_eur", "budget_url",
         F.round("score", SCORE_DECIMALS).alias("cosine_similarity"),
@@ -355,8 +337,10 @@ def find_dupes(
     plan: JoinPlan = JoinPlan(),
 ) -> DataFrame:
     """Gold: for every premium product, its k most similar budget products of another brand."""
-    ranked = rank_matches(silver, k, ceiling, plan)
-    return attach_product_metadata(ranked, product_dimension(silver))
+    dimension = product_dimension(silver)
+    numbers = number_products(dimension)
+    ranked = rank_matches(unit_vectors(silver), numbers, k, ceiling, plan)
+    return attach_product_metadata(ranked, numbers, dimension)
 
 
 def match_explanations(gold: DataFrame, unit: DataFrame) -> DataFrame:
@@ -380,6 +364,8 @@ def match_explanations(gold: DataFrame, unit: DataFrame) -> DataFrame:
 
 def approx_top_matches(
     unit: DataFrame,
+    numbers: DataFrame,
+    dimension: DataFrame,
     k: int = DEFAULT_K,
     ceiling: float = DEFAULT_CEILING,
     prefix: int = 8,
@@ -394,24 +380,24 @@ def approx_top_matches(
     exactly over all their shared ingredients, and the top k of those are kept.
     Zero-score fill is not part of this search.
     """
-    heavy = Window.partitionBy("product_id").orderBy(F.col("unit_weight").desc(), F.col("ingredient"))
-    nonzero = unit.filter(F.col("unit_weight") != 0)
-    pruned = nonzero.withColumn("w_rank", F.row_number().over(heavy)).filter(F.col("w_rank") <= prefix).drop("w_rank")
+    keyed = keyed_vectors(unit, numbers)
+    heavy = Window.partitionBy("product_no").orderBy(F.col("unit_weight").desc(), F.col("ingredient"))
+    pruned = keyed.withColumn("w_rank", F.row_number().over(heavy)).filter(F.col("w_rank") <= prefix).drop("w_rank")
     rough = score_pairs(pruned, plan, other_brand_only=True)
-    w = Window.partitionBy("premium_id").orderBy(F.col("score").desc(), F.col("budget_url"), F.col("budget_id"))
+    w = Window.partitionBy("premium_no").orderBy(F.col("score").desc(), F.col("budget_no"))
     shortlist = rough.withColumn("c", F.row_number().over(w)).filter(F.col("c") <= candidates).select(
-        "premium_id", "budget_id", "premium_url", "budget_url", "budget_product_name", "premium_brand_key", "budget_brand_key"
+        "premium_no", "budget_no", "same_brand"
     )
-    p = nonzero.select(F.col("product_id").alias("premium_id"), "ingredient", F.col("unit_weight").alias("pw"))
-    b = nonzero.select(F.col("product_id").alias("budget_id"), "ingredient", F.col("unit_weight").alias("bw"))
+    p = _side(keyed, PREMIUM, "premium").select("premium_no", "ingredient", "premium_weight")
+    b = _side(keyed, BUDGET, "budget").select("budget_no", "ingredient", "budget_weight")
     exact = (
-        shortlist.join(p, "premium_id")
-        .join(b, ["budget_id", "ingredient"])
-        .groupBy("premium_id", "budget_id", "premium_url", "budget_url", "budget_product_name", "premium_brand_key", "budget_brand_key")
-        .agg(F.sum(F.col("pw") * F.col("bw")).alias("score"))
+        shortlist.join(p, "premium_no")
+        .join(b, ["budget_no", "ingredient"])
+        .groupBy("premium_no", "budget_no", "same_brand")
+        .agg(F.sum(F.col("premium_weight") * F.col("budget_weight")).alias("score"))
     )
     ranked = top_k_matches(exclude_trivial_matches(exact, ceiling), k)
-    return ranked.select(
+    return with_product_columns(ranked, numbers, dimension).select(
         "premium_id", "premium_url", "budget_id", "budget_url",
         F.round("score", SCORE_DECIMALS).alias("cosine_similarity"), F.col("rank").cast("int").alias("rank"),
     )

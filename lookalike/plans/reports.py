@@ -245,39 +245,40 @@ def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_pairs(ws: Workspace) -> DataFrame:
-    return similarity.score_pairs(ws.unit, other_brand_only=False)
+    return similarity.score_pairs(ws.keyed, other_brand_only=False)
 
 
 def cosine_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_pairs(_ws(spark, data_dir)).select("premium_id", "premium_url", "budget_id", "budget_url", "score")
-
-
-def _with_brands(pairs: DataFrame, dimension: DataFrame) -> DataFrame:
-    brands = dimension.select("product_id", "brand")
-    return pairs.join(
-        brands.withColumnRenamed("product_id", "premium_id").withColumnRenamed("brand", "premium_brand"), "premium_id"
-    ).join(brands.withColumnRenamed("product_id", "budget_id").withColumnRenamed("brand", "budget_brand"), "budget_id")
+    ws = _ws(spark, data_dir)
+    out = similarity.with_product_columns(_all_pairs(ws), ws.numbers, ws.dimension)
+    return out.select("premium_id", "premium_url", "budget_id", "budget_url", "score")
 
 
 def exclude_trivial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
     kept = similarity.exclude_trivial_matches(_all_pairs(ws))
-    return _with_brands(kept, ws.dimension).select(
+    return similarity.with_product_columns(kept, ws.numbers, ws.dimension).select(
         "premium_id", "premium_url", "premium_brand", "budget_id", "budget_url", "budget_brand", "score"
     )
 
 
 def top_k_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
-    ranked = similarity.top_k_matches(similarity.exclude_trivial_matches(_all_pairs(ws)))
-    return ranked.select("premium_id", "premium_url", "budget_id", "budget_url", "budget_product_name", "score", "rank")
+    pairs = similarity.score_pairs(ws.keyed, other_brand_only=True)
+    ranked = similarity.top_k_matches(similarity.exclude_trivial_matches(pairs))
+    return similarity.with_product_columns(ranked, ws.numbers, ws.dimension).select(
+        "premium_id", "premium_url", "budget_id", "budget_url", "budget_product_name", "score", "rank"
+    )
 
 
 def fill_zero_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
-    pairs = similarity.score_pairs(ws.unit, other_brand_only=True)
+    pairs = similarity.score_pairs(ws.keyed, other_brand_only=True).persist()
     ranked = similarity.top_k_matches(similarity.exclude_trivial_matches(pairs))
-    return similarity.fill_zero_matches(ranked, pairs, ws.dimension)
+    filled = similarity.fill_zero_matches(ranked, pairs, ws.numbers)
+    return similarity.with_product_columns(filled, ws.numbers, ws.dimension).select(
+        "premium_id", "premium_url", "budget_id", "budget_url", "budget_product_name", "rank"
+    )
 
 
 def find_dupes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +293,7 @@ def find_dupes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
-    return similarity.approx_top_matches(ws.unit)
+    return similarity.approx_top_matches(ws.unit, ws.numbers, ws.dimension)
 
 
 def match_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ class Workspace:
     def dimension(self) -> DataFrame:
         return self._materialise("dimension", lambda: similarity.product_dimension(self.silver))
 
+    @property
+    def numbers(self) -> DataFrame:
+        return self._materialise("numbers", lambda: similarity.number_products(self.dimension))
+
+    @property
+    def keyed(self) -> DataFrame:
+        return similarity.keyed_vectors(self.unit, self.numbers)
+
     @property
     def gold(self) -> DataFrame:
         return self._materialise("gold", lambda: similarity.find_dupes(self.silver))
