@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lookalike import config
 from lookalike.functions import ingredients as ING
 from lookalike.functions.prices import parse_price
-from lookalike.functions.text import flatten_text, strip_unicode
-from lookalike.operators import catalog, quality, serving, similarity
+from lookalike.functions.text import blank_to_null, flatten_text, strip_unicode
+from lookalike.operators import catalog, extract, quality, serving, similarity
+from lookalike.operators.ordering import number_rows
 from lookalike.plans import jobs
 from lookalike.plans.workspace import Workspace
 from lookalike.schemas import BUDGET, FEED_COLUMNS, FEEDS, PREMIUM
@@ -415,3 +416,89 @@ def write_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
+
+
+# ---------------------------------------------------------------- stored pages
+
+CENSUS_ATTRIBUTE = "data-dmid"
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "catalog_pages")
+
+
+def extract_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_listing_cards(_pages(spark, data_dir))
+
+
+def extract_premium_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_premium_detail(_pages(spark, data_dir))
+
+
+def extract_search_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_search_tiles(_pages(spark, data_dir))
+
+
+def extract_budget_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_budget_detail(_pages(spark, data_dir))
+
+
+def clean_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.tile_names(_pages(spark, data_dir))
+
+
+def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = extract.rating_labels(_pages(spark, data_dir))
+    return labels.select(
+        "page_id", "element_no", "label",
+        extract.parse_rating("label").alias("rating"),
+        extract.parse_review_count("label").alias("review_count"),
+    )
+
+
+def resolve_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    tiles = extract.raw_search_tiles(_pages(spark, data_dir))
+    return tiles.select("page_id", "tile_no", extract.resolve_product_links("hrefs").alias("product_url"))
+
+
+def attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    census = extract.attribute_census(_pages(spark, data_dir), CENSUS_ATTRIBUTE)
+    return number_rows(census, [F.col("value")], "value_order")
+
+
+def page_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored detail pages whose extracted fields differ from the current feed row of their url."""
+    pages = _pages(spark, data_dir)
+    landing = _ws(spark, data_dir).landing
+    fields = ["brand", "product_name", "ingredients"]
+    out = None
+    for kind, extracted in (
+        ("premium_detail", extract.extract_premium_detail(pages)),
+        ("budget_detail", extract.extract_budget_detail(pages)),
+    ):
+        page_side = extracted.select(
+            "page_id", F.col("url").alias("url"),
+            *[blank_to_null(flatten_text(c)).alias(f"page_{c}") for c in fields],
+        )
+        feed_side = landing.current(kind).select(
+            F.col("url").alias("feed_url"),
+            *[blank_to_null(flatten_text(c)).alias(f"feed_{c}") for c in fields],
+        )
+        joined = page_side.join(feed_side, page_side["url"] == feed_side["feed_url"], "left")
+        has = F.col("feed_url").isNotNull()
+        part = joined.select(
+            "page_id", F.lit(kind).alias("page_kind"), "url", has.alias("has_feed_row"),
+            *[
+                F.when(has, ~F.col(f"page_{c}").eqNullSafe(F.col(f"feed_{c}"))).alias(name)
+                for c, name in zip(fields, ["brand_differs", "name_differs", "ingredients_differ"])
+            ],
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts the four feeds from the stored pages and writes them as bronze CSV."""
+    from lookalike.plans.extraction import pages_to_bronze as run
+
+    return run(_pages(spark, data_dir), config.scratch_path(spark, "bronze"))
