@@ -28,8 +28,11 @@ class QualityError(RuntimeError):
 
 def audit_deliveries(landing: Landing, min_rows: int = MIN_ROWS) -> DataFrame:
     """Per delivered file: empty, enough rows, declared count, current or stale overwrite."""
-    d = landing.deliveries
-    counts = rows_per_delivery(landing)
+    return audit_from_counts(landing.deliveries, rows_per_delivery(landing), min_rows)
+
+
+def audit_from_counts(d: DataFrame, counts: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The audit of manifest rows ``d`` against feed row counts ``(feed, delivery_id, n_rows)``."""
     per_path = Window.partitionBy("file_name")
     audited = d.join(counts, ["feed", "delivery_id"], "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
     audited = audited.withColumn("max_id", F.max("delivery_id").over(per_path)).withColumn(
