@@ -502,3 +502,67 @@ def pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     from lookalike.plans.extraction import pages_to_bronze as run
 
     return run(_pages(spark, data_dir), config.scratch_path(spark, "bronze"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over the input tables as views named after them; each returns the
+# same rows as the query function of the same name.
+
+LATEST_DELIVERIES_SQL = """
+WITH cur AS (
+  SELECT file_name, max(delivery_id) AS delivery_id, count(*) AS n_deliveries FROM deliveries GROUP BY file_name
+), counts AS (
+  SELECT 'premium_listing' AS feed, delivery_id, count(*) AS n FROM premium_listing GROUP BY delivery_id
+  UNION ALL SELECT 'premium_detail', delivery_id, count(*) FROM premium_detail GROUP BY delivery_id
+  UNION ALL SELECT 'budget_tiles', delivery_id, count(*) FROM budget_tiles GROUP BY delivery_id
+  UNION ALL SELECT 'budget_detail', delivery_id, count(*) FROM budget_detail GROUP BY delivery_id
+)
+SELECT c.file_name, d.feed, c.delivery_id, d.delivered_at, coalesce(k.n, 0) AS n_rows, c.n_deliveries
+FROM cur c JOIN deliveries d ON d.delivery_id = c.delivery_id
+LEFT JOIN counts k ON k.feed = d.feed AND k.delivery_id = c.delivery_id
+"""
+
+SUBCATEGORY_COUNTS_SQL = """
+WITH cur AS (SELECT max(delivery_id) AS delivery_id FROM deliveries GROUP BY file_name)
+SELECT t.subcategory, count(*) AS n_tiles
+FROM budget_tiles t
+WHERE t.delivery_id IN (
+  SELECT c.delivery_id FROM cur c JOIN deliveries d ON d.delivery_id = c.delivery_id WHERE d.feed = 'budget_tiles'
+)
+GROUP BY t.subcategory
+"""
+
+EXTRACTION_REPORT_SQL = """
+WITH counts AS (
+  SELECT 'premium_detail' AS feed, delivery_id, count(*) AS n,
+         count(*) FILTER (WHERE coalesce(brand, '') <> '' OR coalesce(product_name, '') <> ''
+                          OR coalesce(ingredients, '') <> '') AS ok
+  FROM premium_detail GROUP BY delivery_id
+  UNION ALL
+  SELECT 'budget_detail', delivery_id, count(*),
+         count(*) FILTER (WHERE coalesce(brand, '') <> '' OR coalesce(product_name, '') <> ''
+                          OR coalesce(ingredients, '') <> '')
+  FROM budget_detail GROUP BY delivery_id
+)
+SELECT d.delivery_id, d.feed, coalesce(c.n, 0) AS n_rows, coalesce(c.ok, 0) AS n_success,
+       coalesce(c.n, 0) - coalesce(c.ok, 0) AS n_failed
+FROM deliveries d LEFT JOIN counts c ON c.feed = d.feed AND c.delivery_id = d.delivery_id
+WHERE d.feed IN ('premium_detail', 'budget_detail')
+"""
+
+PARSE_PRICES_SQL = """
+SELECT feed, price,
+       TRY_CAST(replace(nullif(regexp_extract(price, '[0-9]+[,.][0-9]+', 0), ''), ',', '.') AS DOUBLE) AS price_eur
+FROM (
+  SELECT 'premium_listing' AS feed, price FROM premium_listing
+  UNION ALL SELECT 'budget_tiles', price FROM budget_tiles
+  UNION ALL SELECT 'budget_detail', price FROM budget_detail
+)
+"""
+
+REFERENCE_SQL = {
+    "latest_deliveries": LATEST_DELIVERIES_SQL,
+    "subcategory_counts": SUBCATEGORY_COUNTS_SQL,
+    "extraction_report": EXTRACTION_REPORT_SQL,
+    "parse_prices": PARSE_PRICES_SQL,
+}
