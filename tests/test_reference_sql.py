@@ -7,7 +7,7 @@ TABLES = ["deliveries", "premium_listing", "premium_detail", "budget_tiles", "bu
 
 
 def _normalise(rows):
-    return sorted(tuple(str(v) if v is not None else None for v in r) for r in rows)
+    return sorted(tuple("<null>" if v is None else str(v) for v in r) for r in rows)
 
 
 @pytest.mark.parametrize("name", sorted(reports.REFERENCE_SQL))
