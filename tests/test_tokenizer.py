@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from lookalike.functions import ingredients as ING
 from lookalike.functions.prices import parse_price
-from reference_tokenizer import normalize, tokens
+from plain_tokenizer import normalize, tokens
 
 GOLDEN = [
     ("Ingredients: Water, Glycerin, Urea.", ["AQUA", "GLYCERIN", "UREA"]),
