@@ -414,10 +414,6 @@ def write_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, rows_written bigint, rows_read_back bigint, header string")
 
 
-def _feed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
-
-
 # ---------------------------------------------------------------- stored pages
 
 CENSUS_ATTRIBUTE = "data-dmid"
