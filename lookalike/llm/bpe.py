@@ -6,14 +6,14 @@ words come back all the time:
 
 1. Each task numbers the words of a block of texts and keeps every text as the
    sequence of its word numbers. That sequence holds the positions.
-2. The blocks' words meet in one shuffle by word. Each distinct word is encoded
-   once for the whole corpus, whatever number of texts hold it.
-3. The ids are joined back to the blocks' words, and each block puts its texts
-   together again by position.
-
-Only distinct words per block are shuffled, so a frequent word costs one row per
-block, and a skewed word is split by Spark's skew join. Decoding looks the ids up
-in the table of token bytes, whose size is that of the vocabulary.
+2. The blocks' words are dealt out by a hash of the word, so the same word of all
+   blocks meets in one task and is encoded there once, whatever number of texts hold it.
+3. The ids are joined back to the blocks, and each block puts its texts together
+   again by position.
+
+Only the distinct words of each block are shuffled, packed by hash, so a frequent word
+costs no more than a rare one. Decoding looks the ids up in the table of token bytes,
+whose size is that of the vocabulary.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +40,7 @@ from lookalike.llm.tables import read_table, store
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
+REMEMBERED_WORDS = 1_000_000
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -118,20 +121,50 @@ def split_texts(texts: tx.Texts) -> tx.Pieces:
     return tx.Pieces(codes, np.searchsorted(starts, texts.bounds), distinct)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(lengths: np.ndarray, data: bytes) -> bytes:
+    """Strings laid end to end, with their lengths before them, compressed."""
+    head = np.concatenate([[len(lengths)], lengths]).astype("<u4").tobytes()
+    return zstandard.ZstdCompressor(level=3).compress(head + data)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
+    """Lengths and data of packed strings."""
+    raw = zstandard.ZstdDecompressor().decompress(packed)
+    n = int(np.frombuffer(raw, dtype="<u4", count=1)[0])
+    return np.frombuffer(raw, dtype="<u4", count=n, offset=4), raw[4 + 4 * n :]
+
+
+def _pack_numbers(numbers: np.ndarray) -> bytes:
+    """Small numbers, stored byte plane by byte plane, compressed."""
+    return zstandard.ZstdCompressor(level=3).compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype=np.uint8)
+    return planes.reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _word_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """One row for each block of texts: its sequences of word numbers, and its words in ``parts`` parts by hash."""
     task, number = TaskContext.get().partitionId(), 0
-    packer = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         for rows, texts in tx.slices(batch, size=BLOCK_BYTES):
             pieces = split_texts(texts)
-            planes = pieces.codes.astype("<u4").view(np.uint8).reshape(-1, 4).T
+            words = pieces.distinct.to_pylist()
+            part = np.array([zlib.crc32(word) for word in words], dtype=np.int64) % parts
+            order = np.argsort(part, kind="stable")
+            packed = []
+            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+                chosen = [words[i] for i in own]
+                packed.append({"part": int(part[own[0]]), "words": _pack(np.array(list(map(len, chosen))), b"".join(chosen))})
             yield pa.RecordBatch.from_pydict(
                 {
                     "block": pa.array([(task << 32) + number], pa.int64()),
                     "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    "bounds": pa.array([pieces.bounds.astype(np.int64)], pa.list_(pa.int64())),
-                    "codes": pa.array([packer.compress(planes.tobytes())], pa.binary()),
-                    "words": pa.ListArray.from_arrays(pa.array([0, len(pieces.distinct)], pa.int32()), pieces.distinct),
+                    "bounds": pa.array([pieces.bounds], pa.list_(pa.int64())),
+                    "codes": pa.array([_pack_numbers(pieces.codes)], pa.binary()),
+                    "part_of": pa.array([_pack_numbers(part)], pa.binary()),
+                    "parts": pa.array([packed], pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary())]))),
                 }
             )
             number += 1
@@ -156,55 +189,75 @@ def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 def _assembled(docs: DataFrame, ranks_path: str, schema: str, digests: bool) -> DataFrame:
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(load_ranks(ranks_path))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = store(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _blocks, "block long, doc_ids array<long>, bounds array<long>, codes binary, words array<binary>"
+            lambda batches: _word_blocks(batches, parts),
+            "block long, doc_ids array<long>, bounds array<long>, codes binary, part_of binary, parts array<struct<part:int,words:binary>>",
         ),
         "word-blocks",
     )
-    spread = blocks.select("block", F.posexplode("words").alias("code", "word"))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        known: dict[bytes, bytes] = {}
         for batch in batches:
-            ids = [encoding.encode_ordinary(word.decode("utf-8")) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "ids": pa.array(ids, pa.list_(pa.int32()))})
+            packed = []
+            for words in batch.column("words").to_pylist():
+                lengths, data = _unpack(words)
+                ends = np.cumsum(lengths).tolist()
+                found = []
+                for start, end in zip([0, *ends], ends, strict=False):
+                    word = data[start:end]
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = array("I", encoding.encode_ordinary(word.decode("utf-8"))).tobytes()
+                    found.append(ids)
+                packed.append(_pack(np.array(list(map(len, found))) // 4, b"".join(found)))
+                if len(known) > REMEMBERED_WORDS:
+                    known = {}
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("of_block"), batch.column("part"), pa.array(packed, pa.binary())], ["of_block", "part", "ids"]
+            )
 
-    encoded = spread.select("word").distinct().mapInArrow(encode_words, "word binary, ids array<int>")
-    known = spread.join(encoded, "word").select(F.col("block").alias("of_block"), "code", "ids")
+    spread = blocks.select(F.col("block").alias("of_block"), F.inline("parts")).repartition(parts, "part")
+    encoded = spread.sortWithinPartitions("part").mapInArrow(encode_words, "of_block long, part int, ids binary")
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    fields = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))])
 
-    def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
-        size = len(ranks.value)
-        token_bytes = [b""] * (max(ranks.value.values()) + 1 if size else 0)
+    def assemble(block: pa.Table, encoded: pa.Table) -> pa.Table:
+        token_bytes = [b""] * (max(ranks.value.values(), default=-1) + 1)
         for token, rank in ranks.value.items():
             token_bytes[rank] = token
         table = pa.array(token_bytes, pa.large_binary())
-        order = np.argsort(words.column("code").to_numpy())
-        by_code = words.column("ids").combine_chunks().take(pa.array(order))
-        out: dict[str, list] = {name.split()[0]: [] for name in schema.split(", ")}
+        out: dict[str, list] = {name: [] for name in fields.names}
         for row in block.to_pylist():
-            raw = zstandard.ZstdDecompressor().decompress(row["codes"])
-            codes = np.frombuffer(raw, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            bounds = row["bounds"]
+            lengths, ids = [np.zeros(0, dtype="<u4")], [b""]
+            for part in sorted(encoded.to_pylist(), key=lambda part: part["part"]):
+                length, data = _unpack(part["ids"])
+                lengths.append(length)
+                ids.append(data)
+            # The words came back part by part; a stable sort by part gives the place of each.
+            order = np.argsort(_unpack_numbers(row["part_of"]), kind="stable")
+            ends = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+            by_part = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)))
+            place = np.empty(len(order), dtype=np.int64)
+            place[order] = np.arange(len(order))
+            codes, bounds = place[_unpack_numbers(row["codes"])], row["bounds"]
             for doc_id, low, high in zip(row["doc_ids"], bounds, bounds[1:], strict=False):
-                ids = by_code.take(pa.array(codes[low:high])).flatten() if high > low else pa.array([], pa.int32())
-                packed = ids.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-                text = _joined(table.take(ids))
-                values = (
-                    (doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text).hexdigest())
-                    if digests
-                    else (doc_id, packed, text)
-                )
+                ids_of_text = by_part.take(pa.array(codes[low:high])).flatten()
+                packed = ids_of_text.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+                text = _joined(table.take(ids_of_text))
+                if digests:
+                    values = (doc_id, len(ids_of_text), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text).hexdigest())
+                else:
+                    values = (doc_id, packed, text)
                 for column, value in zip(out.values(), values, strict=True):
                     column.append(value)
-        return pa.table(out)
+        return pa.table(out, schema=fields)
 
-    return (
-        blocks.select("block", "doc_ids", "bounds", "codes")
-        .groupBy("block")
-        .cogroup(known.groupBy("of_block"))
-        .applyInArrow(assemble, schema)
-    )
+    texts = blocks.select("block", "doc_ids", "bounds", "codes", "part_of")
+    return texts.groupBy("block").cogroup(encoded.groupBy("of_block")).applyInArrow(assemble, schema)
 
 
 def _joined(tokens: pa.Array) -> bytes:
