@@ -39,7 +39,8 @@ from lookalike.llm.tables import read_table, store
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+BLOCK_BYTES = 40 << 20
 REMEMBERED_WORDS = 1_000_000
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -121,17 +122,17 @@ def split_texts(texts: tx.Texts) -> tx.Pieces:
     return tx.Pieces(codes, np.searchsorted(starts, texts.bounds), distinct)
 
 
-def _pack(lengths: np.ndarray, data: bytes) -> bytes:
-    """Strings laid end to end, with their lengths before them, compressed."""
-    head = np.concatenate([[len(lengths)], lengths]).astype("<u4").tobytes()
-    return zstandard.ZstdCompressor(level=3).compress(head + data)
+def _pack_words(words: list[bytes]) -> bytes:
+    """Words end to end, with their lengths before them, compressed."""
+    head = np.array([len(words), *map(len, words)], dtype="<u4").tobytes()
+    return zstandard.ZstdCompressor(level=9).compress(head + b"".join(words))
 
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
-    """Lengths and data of packed strings."""
+def _unpack_words(packed: bytes) -> list[bytes]:
     raw = zstandard.ZstdDecompressor().decompress(packed)
     n = int(np.frombuffer(raw, dtype="<u4", count=1)[0])
-    return np.frombuffer(raw, dtype="<u4", count=n, offset=4), raw[4 + 4 * n :]
+    ends = (4 + 4 * n + np.cumsum(np.frombuffer(raw, dtype="<u4", count=n, offset=4), dtype=np.int64)).tolist()
+    return [raw[start:end] for start, end in zip([4 + 4 * n, *ends], ends, strict=False)]
 
 
 def _pack_numbers(numbers: np.ndarray) -> bytes:
@@ -147,27 +148,43 @@ def _unpack_numbers(packed: bytes) -> np.ndarray:
 def _word_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts: its sequences of word numbers, and its words in ``parts`` parts by hash."""
     task, number = TaskContext.get().partitionId(), 0
+    doc_ids: list[int | None] = []
+    gathered: list[tx.Pieces] = []
+    size = 0
     for batch in batches:
-        for rows, texts in tx.slices(batch, size=BLOCK_BYTES):
-            pieces = split_texts(texts)
-            words = pieces.distinct.to_pylist()
-            part = np.array([zlib.crc32(word) for word in words], dtype=np.int64) % parts
-            order = np.argsort(part, kind="stable")
-            packed = []
-            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
-                chosen = [words[i] for i in own]
-                packed.append({"part": int(part[own[0]]), "words": _pack(np.array(list(map(len, chosen))), b"".join(chosen))})
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "block": pa.array([(task << 32) + number], pa.int64()),
-                    "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    "bounds": pa.array([pieces.bounds], pa.list_(pa.int64())),
-                    "codes": pa.array([_pack_numbers(pieces.codes)], pa.binary()),
-                    "part_of": pa.array([_pack_numbers(part)], pa.binary()),
-                    "parts": pa.array([packed], pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary())]))),
-                }
-            )
-            number += 1
+        for rows, texts in tx.slices(batch, size=SLICE_BYTES):
+            if gathered and size + len(texts.data) > BLOCK_BYTES:
+                yield _word_block((task << 32) + number, doc_ids, gathered, parts)
+                number, size, doc_ids, gathered = number + 1, 0, [], []
+            doc_ids += rows.column("doc_id").to_pylist()
+            gathered.append(split_texts(texts))
+            size += len(texts.data)
+    if gathered:
+        yield _word_block((task << 32) + number, doc_ids, gathered, parts)
+
+
+def _word_block(block: int, doc_ids: list[int | None], gathered: list[tx.Pieces], parts: int) -> pa.RecordBatch:
+    coded = pa.chunked_array([pa.DictionaryArray.from_arrays(pa.array(p.codes, pa.int32()), p.distinct) for p in gathered])
+    coded = coded.unify_dictionaries()
+    codes = np.concatenate([chunk.indices.to_numpy(zero_copy_only=False) for chunk in coded.chunks])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in gathered]))])
+    words = coded.chunk(coded.num_chunks - 1).dictionary.to_pylist()
+    part = np.array([zlib.crc32(word) for word in words], dtype=np.int64) % parts
+    order = np.argsort(part, kind="stable")
+    packed = []
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+        chosen = [words[i] for i in own]
+        packed.append({"part": int(part[own[0]]), "words": _pack_words(chosen)})
+    return pa.RecordBatch.from_pydict(
+        {
+            "block": pa.array([block], pa.int64()),
+            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+            "bounds": pa.array([bounds], pa.list_(pa.int64())),
+            "codes": pa.array([_pack_numbers(codes)], pa.binary()),
+            "part_of": pa.array([_pack_numbers(part)], pa.binary()),
+            "parts": pa.array([packed], pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary())]))),
+        }
+    )
 
 
 def encode_corpus(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -204,24 +221,21 @@ def _assembled(docs: DataFrame, ranks_path: str, schema: str, digests: bool) ->
         for batch in batches:
             packed = []
             for words in batch.column("words").to_pylist():
-                lengths, data = _unpack(words)
-                ends = np.cumsum(lengths).tolist()
                 found = []
-                for start, end in zip([0, *ends], ends, strict=False):
-                    word = data[start:end]
+                for word in _unpack_words(words):
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = array("I", encoding.encode_ordinary(word.decode("utf-8"))).tobytes()
                     found.append(ids)
-                packed.append(_pack(np.array(list(map(len, found))) // 4, b"".join(found)))
+                lengths = np.array(list(map(len, found))) // 4
+                packed.append({"lengths": _pack_numbers(lengths), "ids": _pack_numbers(np.frombuffer(b"".join(found), dtype="<u4"))})
                 if len(known) > REMEMBERED_WORDS:
                     known = {}
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("of_block"), batch.column("part"), pa.array(packed, pa.binary())], ["of_block", "part", "ids"]
-            )
+            found = pa.array(packed, pa.struct([("lengths", pa.binary()), ("ids", pa.binary())])).flatten()
+            yield pa.RecordBatch.from_arrays([batch.column("of_block"), batch.column("part"), *found], ["of_block", "part", "lengths", "ids"])
 
     spread = blocks.select(F.col("block").alias("of_block"), F.inline("parts")).repartition(parts, "part")
-    encoded = spread.sortWithinPartitions("part").mapInArrow(encode_words, "of_block long, part int, ids binary")
+    encoded = spread.sortWithinPartitions("part").mapInArrow(encode_words, "of_block long, part int, lengths binary, ids binary")
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     fields = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))])
 
@@ -232,15 +246,13 @@ def _assembled(docs: DataFrame, ranks_path: str, schema: str, digests: bool) ->
         table = pa.array(token_bytes, pa.large_binary())
         out: dict[str, list] = {name: [] for name in fields.names}
         for row in block.to_pylist():
-            lengths, ids = [np.zeros(0, dtype="<u4")], [b""]
-            for part in sorted(encoded.to_pylist(), key=lambda part: part["part"]):
-                length, data = _unpack(part["ids"])
-                lengths.append(length)
-                ids.append(data)
+            found = sorted(encoded.to_pylist(), key=lambda part: part["part"])
+            lengths = [np.zeros(1, dtype=np.int64), *(_unpack_numbers(part["lengths"]) for part in found)]
+            ids = [np.zeros(0, dtype="<u4"), *(_unpack_numbers(part["ids"]) for part in found)]
             # The words came back part by part; a stable sort by part gives the place of each.
             order = np.argsort(_unpack_numbers(row["part_of"]), kind="stable")
-            ends = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
-            by_part = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)))
+            ends = np.cumsum(np.concatenate(lengths))
+            by_part = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
             place = np.empty(len(order), dtype=np.int64)
             place[order] = np.arange(len(order))
             codes, bounds = place[_unpack_numbers(row["codes"])], row["bounds"]

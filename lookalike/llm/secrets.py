@@ -176,14 +176,31 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
     return docs.mapInArrow(find, f"{columns}, secret_spans array<struct<start:int,end:int,kind:string>>")
 
 
-def redact(text: str | None, spans: list[dict[str, int]]) -> str | None:
+def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
     """The text with a fixed word in place of each span; overlapping spans count as one."""
     parts, at = [], 0
-    for span in sorted(spans or [], key=lambda s: (s["start"], s["end"])):
-        if span["start"] >= at:
-            parts += [text[at : span["start"]], REPLACEMENT]
-        at = max(at, span["end"])
-    return text if text is None else "".join(parts) + text[at:]
+    for start, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], REPLACEMENT]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def redact_secrets(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
+    """``docs`` with a fixed word in place of every secret in ``text``; all columns and rows are kept."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = Scanner(ratio)
+        for batch in batches:
+            for rows, texts in tx.slices(batch):
+                changed = {i: redact(texts.text_bytes(i).decode("utf-8"), spans) for i, spans in enumerate(scanner.scan(texts)) if spans}
+                at = rows.schema.get_field_index("text")
+                column = rows.column(at)
+                if changed:
+                    column = pa.array([changed.get(i, text) for i, text in enumerate(column.to_pylist())], column.type)
+                yield rows.set_column(at, "text", column)
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
