@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -50,18 +52,6 @@ class Node:
             yield node
             stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
 
-    def find(self, tag: str | None = None, **attrs) -> "Node | None":
-        for node in self.find_all(tag, **attrs):
-            return node
-        return None
-
-    def find_all(self, tag: str | None = None, **attrs):
-        for node in self.iter():
-            if tag is not None and node.tag != tag:
-                continue
-            if all(_attr_matches(node.attrs.get(k.replace("_", "-")), v) for k, v in attrs.items()):
-                yield node
-
     def texts(self):
         """Text nodes of the subtree in document order."""
         stack = list(reversed(self.children))
@@ -81,12 +71,6 @@ class Node:
         return "".join(self.texts())
 
 
-def _attr_matches(value, wanted) -> bool:
-    if callable(wanted):
-        return value is not None and wanted(value)
-    return value == wanted
-
-
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -111,7 +95,11 @@ class _TreeBuilder(HTMLParser):
             self.current = node.parent
 
     def handle_data(self, data):
-        self.current.children.append(data)
+        siblings = self.current.children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data  # the parser delivers text around a bare "<" in pieces
+        else:
+            siblings.append(data)
 
 
 def parse_html(html: str | None) -> Node:
@@ -126,6 +114,7 @@ def parse_html(html: str | None) -> Node:
 
 
 _INLINE_WS = re.compile(r"[ \t\n\r\f]+")
+_LINE_END = object()
 
 
 def rendered_text(node: Node | None) -> str | None:
@@ -134,145 +123,198 @@ def rendered_text(node: Node | None) -> str | None:
     if node is None:
         return None
     parts: list[str] = []
-
-    def walk(n: Node):
-        for child in n.children:
-            if isinstance(child, Node):
-                if child.tag in SKIP_TEXT:
-                    continue
-                if child.tag == "br":
-                    parts.append("\n")
-                    continue
-                block = child.tag in BLOCK
-                if block:
-                    parts.append("\n")
-                walk(child)
-                if block:
-                    parts.append("\n")
-            else:
-                parts.append(_INLINE_WS.sub(" ", child))
-
-    walk(node)
+    pending: list = list(reversed(node.children))
+    while pending:
+        item = pending.pop()
+        if item is _LINE_END or isinstance(item, Node) and item.tag == "br":
+            parts.append("\n")
+        elif isinstance(item, str):
+            parts.append(_INLINE_WS.sub(" ", item))
+        elif item.tag not in SKIP_TEXT:
+            edge = [_LINE_END] if item.tag in BLOCK else []
+            pending += [*edge, *reversed(item.children), *edge]
     lines = [line.strip() for line in "".join(parts).split("\n")]
     out = "\n".join(line for line in lines if line)
     return out or None
 
 
-def _text_or_empty(node: Node | None, sep: str = "") -> str:
-    return node.text(sep) if node is not None else ""
+# ---------------------------------------------------------------- field rules
+#
+# Every page kind is a table of fields. A field names the elements that may hold it, in
+# order of preference; the first one that the page has decides. Inside it, a reading
+# names the part to take and how to turn it into text.
+
+
+@dataclass(frozen=True)
+class Pick:
+    """Selects the first element with this tag and attribute; ``word`` asks for one of the attribute's words, ``part`` for a part of it."""
+
+    tag: str | None = None
+    attribute: str | None = None
+    value: str | None = None
+    match: str = "whole"
+
+    def __call__(self, node: Node) -> Node | None:
+        return next(self.all(node), None)
+
+    def all(self, node: Node) -> Iterator[Node]:
+        return (found for found in node.iter() if self.tag in (None, found.tag) and self._accepts(found))
+
+    def _accepts(self, node: Node) -> bool:
+        if self.attribute is None:
+            return True
+        own = node.attrs.get(self.attribute)
+        if own is None or self.match == "whole":
+            return own == self.value
+        return self.value in (own.split() if self.match == "word" else own)
+
+
+def dmid(name: str, tag: str | None = None) -> Pick:
+    return Pick(tag, "data-dmid", name)
+
+
+def block(name: str, tag: str | None = None) -> Pick:
+    return Pick(tag, "data-qa-block", name)
+
+
+def joined(separator: str = "") -> Callable[[Node], str]:
+    return lambda node: node.text(separator)
+
+
+def attribute(*names: str, otherwise: Callable[[Node], str | None] = lambda node: None) -> Callable[[Node], str | None]:
+    """The first of these attributes that is not empty."""
+    return lambda node: next(filter(None, map(node.attrs.get, names)), None) or otherwise(node)
+
+
+def matching(pattern: str) -> Callable[[Node], str]:
+    """The first match in the element's raw text."""
+    return lambda node: (re.findall(pattern, node.raw_text()) or [""])[0].strip()
+
+
+WHOLE = None
+
+
+@dataclass(frozen=True)
+class Place:
+    """An element and its readings: the first part that exists is read. ``WHOLE`` is the element itself."""
+
+    element: Pick
+    readings: tuple[tuple[Pick | None, Callable[[Node], str | None]], ...] = ((WHOLE, joined()),)
+
+    def read(self, element: Node, missing: str | None) -> str | None:
+        for part, read in self.readings:
+            found = element if part is WHOLE else part(element)
+            if found is not None:
+                return read(found)
+        return missing
+
+
+def read_fields(node: Node, fields: dict[str, tuple[Place, ...]], missing: str | None = "") -> dict[str, str | None]:
+    """All fields of a table; one without any of its elements gets ``missing``."""
+    row = {}
+    for name, places in fields.items():
+        held = ((place, place.element(node)) for place in places)
+        place, element = next((pair for pair in held if pair[1] is not None), (None, None))
+        row[name] = missing if place is None else place.read(element, missing)
+    return row
+
+
+LISTING_CARD = {
+    "brand": (Place(block("product_brand")),),
+    "series": (Place(block("product_series")),),
+    "product_type": (Place(block("product_type")),),
+    "price": (Place(block("product_price")),),
+    "uvp_price": (Place(block("product_rrpprice")),),
+    "base_price": (Place(block("product_baseprice")),),
+}
+
+
+def premium_fields(ingredients_id: str) -> dict[str, tuple[Place, ...]]:
+    def in_heading(part: Pick) -> tuple[Place, ...]:
+        readings = ((part, joined()),)
+        return Place(Pick("h1", "data-nc", "typography-next"), readings), Place(Pick("h1"), readings)
+
+    details = Pick("span", "class", "pdp-product-info-details", "word")
+    return {
+        "brand": in_heading(block("product_brand_name", "a")),
+        "product_name": in_heading(block("product_name", "span")),
+        "ingredients": (Place(Pick("div", "id", ingredients_id), ((details, joined(", ")),)),),
+    }
+
+
+SEARCH_TILE = {
+    name: (Place(dmid(element), ((WHOLE, rendered_text),)),)
+    for name, element in {
+        "brand": "product-brand",
+        "raw_name": "product-description",
+        "price": "price-localized",
+        "base_price": "price-infos",
+        "availability": "overview-availability-container",
+    }.items()
+} | {
+    "rating_label": (Place(dmid("product-tile-rating"), ((WHOLE, attribute("aria-label", otherwise=lambda e: rendered_text(e) or "")),)),),
+}
+TILE_IMAGES = (Pick("img"), attribute("src", "data-src"))
+
+_RATING = ((WHOLE, attribute("aria-label", otherwise=Node.raw_text)),)
+BUDGET_DETAIL = {
+    "brand": (Place(dmid("product-brand")),),
+    "product_name": (Place(dmid("detail-page-headline-product-title", "h1"), ((Pick("span"), joined()), (WHOLE, joined()))),),
+    "price": (Place(dmid("price-localized")), Place(dmid("buybox"), ((WHOLE, matching(r"\d+[.,]\d+\s*€")),))),
+    "base_price": (Place(dmid("price-infos")),),
+    "rating_label": (Place(dmid("product-tile-rating"), _RATING), Place(dmid("product-rating"), _RATING)),
+    "ingredients": (
+        Place(dmid("Inhaltsstoffe-content"), ((Pick("div", "class", "whitespace-pre-line", "part"), joined()), (WHOLE, joined(" ")))),
+    ),
+}
 
 
 # ---------------------------------------------------------------- per-page extractors
 
 
 def listing_cards(page_id: int, html: str, root: str = PREMIUM_ROOT) -> list[dict]:
-    doc = parse_html(html)
-    section = doc.find("div", data_qa_block="product-section")
-    if section is None:
-        return []
-    fields = {
-        "brand": "product_brand", "series": "product_series", "product_type": "product_type",
-        "price": "product_price", "uvp_price": "product_rrpprice", "base_price": "product_baseprice",
-    }
-    rows = []
-    for i, card in enumerate(section.find_all("a", data_nc="card"), start=1):
-        row = {"page_id": page_id, "card_no": i}
-        for name, block in fields.items():
-            row[name] = _text_or_empty(card.find(None, data_qa_block=block))
-        row["url"] = root + card.attrs.get("href", "")
-        rows.append(row)
-    return rows
+    section = block("product-section", "div")(parse_html(html))
+    cards = Pick("a", "data-nc", "card").all(section) if section is not None else ()
+    return [
+        {"page_id": page_id, "card_no": i, **read_fields(card, LISTING_CARD), "url": root + card.attrs.get("href", "")}
+        for i, card in enumerate(cards, start=1)
+    ]
 
 
 def premium_detail(page_id: int, url: str, html: str, ingredients_id: str = INGREDIENTS_DIV_ID) -> dict:
-    doc = parse_html(html)
-    heading = doc.find("h1", data_nc="typography-next") or doc.find("h1")
-    brand = name = ingredients = ""
-    if heading is not None:
-        brand = _text_or_empty(heading.find("a", data_qa_block="product_brand_name"))
-        name = _text_or_empty(heading.find("span", data_qa_block="product_name"))
-    box = doc.find("div", id=ingredients_id)
-    if box is not None:
-        span = box.find("span", **{"class": lambda c: "pdp-product-info-details" in c.split()})
-        ingredients = _text_or_empty(span, ", ")
-    return {"page_id": page_id, "url": url, "brand": brand, "product_name": name, "ingredients": ingredients}
+    return {"page_id": page_id, "url": url, **read_fields(parse_html(html), premium_fields(ingredients_id))}
 
 
 def search_tiles(page_id: int, subcategory: str | None, html: str) -> list[dict]:
-    doc = parse_html(html)
     rows = []
-    for i, tile in enumerate(doc.find_all(None, data_dmid="product-tile"), start=1):
-        def field(dmid: str) -> str | None:
-            return rendered_text(tile.find(None, data_dmid=dmid))
-
-        rating_el = tile.find(None, data_dmid="product-tile-rating")
-        label = None
-        if rating_el is not None:
-            label = rating_el.attrs.get("aria-label") or rendered_text(rating_el) or ""
-        container = tile.find(None, data_dmid="product-image-container")
-        img = (container.find("img") if container is not None else None) or tile.find("img")
-        image = None
-        if img is not None:
-            image = img.attrs.get("src") or img.attrs.get("data-src") or None
-        rows.append({
-            "page_id": page_id,
-            "tile_no": i,
-            "subcategory": subcategory,
-            "brand": field("product-brand"),
-            "raw_name": field("product-description"),
-            "price": field("price-localized"),
-            "base_price": field("price-infos"),
-            "rating_label": label,
-            "availability": field("overview-availability-container"),
-            "gtin": tile.attrs.get("data-gtin") or None,
-            "dan": tile.attrs.get("data-dan") or None,
-            "hrefs": [a.attrs.get("href", "") for a in tile.find_all("a")],
-            "image_url": image,
-        })
+    picture, address = TILE_IMAGES
+    for i, tile in enumerate(dmid("product-tile").all(parse_html(html)), start=1):
+        frame = dmid("product-image-container")(tile)
+        image = (picture(frame) if frame is not None else None) or picture(tile)
+        rows.append(
+            {
+                "page_id": page_id,
+                "tile_no": i,
+                "subcategory": subcategory,
+                **read_fields(tile, SEARCH_TILE, missing=None),
+                "gtin": tile.attrs.get("data-gtin") or None,
+                "dan": tile.attrs.get("data-dan") or None,
+                "hrefs": [link.attrs.get("href", "") for link in Pick("a").all(tile)],
+                "image_url": address(image) if image is not None else None,
+            }
+        )
     return rows
 
 
-_BUYBOX_PRICE = re.compile(r"\d+[.,]\d+\s*€")
-
-
 def budget_detail(page_id: int, url: str, html: str) -> dict:
-    doc = parse_html(html)
-    brand = _text_or_empty(doc.find(None, data_dmid="product-brand"))
-    h1 = doc.find("h1", data_dmid="detail-page-headline-product-title")
-    name = ""
-    if h1 is not None:
-        span = h1.find("span")
-        name = span.text() if span is not None else h1.text()
-    price_el = doc.find(None, data_dmid="price-localized")
-    price = ""
-    if price_el is not None:
-        price = price_el.text()
-    else:
-        buybox = doc.find(None, data_dmid="buybox")
-        if buybox is not None:
-            m = _BUYBOX_PRICE.search(buybox.raw_text())
-            price = m.group(0).strip() if m else ""
-    base_price = _text_or_empty(doc.find(None, data_dmid="price-infos"))
-    ingredients = ""
-    content = doc.find(None, data_dmid="Inhaltsstoffe-content")
-    if content is not None:
-        pre = content.find("div", **{"class": lambda c: "whitespace-pre-line" in c})
-        ingredients = pre.text() if pre is not None else content.text(" ")
-    rating_el = doc.find(None, data_dmid="product-tile-rating") or doc.find(None, data_dmid="product-rating")
-    label = ""
-    if rating_el is not None:
-        label = rating_el.attrs.get("aria-label") or rating_el.raw_text()
-    return {
-        "page_id": page_id, "url": url, "brand": brand, "product_name": name, "price": price,
-        "base_price": base_price, "rating_label": label, "ingredients": ingredients,
-    }
+    return {"page_id": page_id, "url": url, **read_fields(parse_html(html), BUDGET_DETAIL)}
 
 
 def rating_elements(page_id: int, page_kind: str, html: str) -> list[dict]:
-    doc = parse_html(html)
     rows = []
     wanted = {"product-tile-rating", "product-rating"}
-    for i, el in enumerate(doc.find_all(None, data_dmid=lambda v: v in wanted), start=1):
+    ratings = (el for el in parse_html(html).iter() if el.attrs.get("data-dmid") in wanted)
+    for i, el in enumerate(ratings, start=1):
         text = rendered_text(el) if page_kind == "budget_search" else el.raw_text()
         rows.append({"page_id": page_id, "element_no": i, "label": el.attrs.get("aria-label") or text or ""})
     return rows

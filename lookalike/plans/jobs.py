@@ -11,8 +11,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from lookalike.config import scratch_path
 from lookalike.operators import catalog, quality, serving, similarity
 from lookalike.schemas import BUDGET, PREMIUM
 from lookalike.sources import storage
@@ -74,14 +74,19 @@ def find_dupes(
 
 
 def load_serving(spark: SparkSession, gold_path: str, serving_path: str) -> DataFrame:
-    """Gold to serving: nest, publish a new version, verify; returns the verification row."""
+    """Gold to serving: nest, write, verify against gold, then publish as a new version.
+
+    Returns the verification row. A failed check leaves the served version as it was.
+    """
     gold = storage.read_gold(spark, gold_path)
     quality.require_non_empty(gold, "gold")
     items = serving.nest_matches(gold)
-    items_path = storage.publish_serving(items, serving_path)
-    built = spark.read.parquet(items_path)
-    stored = storage.read_serving(spark, serving_path)
-    return quality.require_passed(quality.verify_load(gold, built, stored), "serving load")
+    written_path = scratch_path(spark, "serving")
+    items.write.parquet(written_path)
+    written = spark.read.parquet(written_path)
+    report = quality.require_passed(quality.verify_load(gold, items, written), "serving load")
+    storage.publish_serving(written, serving_path)
+    return report
 
 
 def weekly_refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -99,7 +104,3 @@ def weekly_refresh(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     find_dupes(spark, silver_path, gold_path)
     load_serving(spark, gold_path, serving_path)
     return storage.read_serving(spark, serving_path)
-
-
-def run_counts(df: DataFrame) -> int:
-    return int(df.agg(F.count("*")).collect()[0][0])

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from lookalike.schemas import FEED_COLUMNS, FEED_SEPARATORS, GOLD, SERVING, SILVER
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Blanks around a value are part of it, in both directions.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class MissingInputError(FileNotFoundError):

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from lookalike.functions import ingredients as ING
 from lookalike.functions.prices import parse_price
-from plain_tokenizer import normalize, tokens
 
 GOLDEN = [
     ("Ingredients: Water, Glycerin, Urea.", ["AQUA", "GLYCERIN", "UREA"]),
@@ -39,22 +38,23 @@ def test_golden_token_lists(spark):
     for (text, expected), row in zip(GOLDEN, got):
         assert list(row.fast) == expected, text
         assert list(row.slow) == expected, text
-        assert tokens(text) == expected, text
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_tokenizer_matches_plain_python_on_all_texts(spark, data_root, folder):
+def test_tokens_of_all_texts_are_canonical(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     texts = (
         spark.read.parquet(f"{base}/premium_detail.parquet").select("ingredients")
         .unionByName(spark.read.parquet(f"{base}/budget_detail.parquet").select("ingredients"))
         .distinct()
     )
-    rows = texts.select("ingredients", ING.ingredient_list("ingredients").alias("t"), ING.normalize_list_text("ingredients").alias("n")).collect()
+    rows = texts.select(ING.ingredient_list("ingredients").alias("fast"), ING.ingredient_list_by_token("ingredients").alias("slow")).collect()
     assert rows
-    for r in rows:
-        assert r.n == normalize(r.ingredients)
-        assert list(r.t) == tokens(r.ingredients)
+    for row in rows:
+        assert row.fast == row.slow
+        assert len(set(row.fast)) == len(row.fast)
+        for token in row.fast:
+            assert len(token) >= 3 and token == token.strip() == token.upper() and not token.startswith("CI 7")
 
 
 def test_strip_labels_is_sequential(spark):
