@@ -141,26 +141,33 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             for rows, texts in tx.slices(batch):
                 sets = shingle_sets(texts, words)
-                names = list(map(set_name, sets))
-                found = []
-                for name, elements in zip(names, sets, strict=True):
-                    found.append(None if name in seen else signatures(elements, similarity).view(np.int64))
-                    seen.add(name)
-                seen = set() if len(seen) > REMEMBERED_SETS else seen
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), pa.array(names, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_id", "signatures"],
-                )
+                columns = [rows.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), pa.array(list(map(set_name, sets)), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>")
-    described = store(described, "shingle-sets")
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
+        for batch in batches:
+            for _, texts in tx.slices(batch):
+                gathered: list[tuple[int, np.ndarray]] = []
+                for elements in shingle_sets(texts, words):
+                    name = set_name(elements)
+                    if name not in seen:
+                        seen.add(name)
+                        found = signatures(elements, similarity).view(np.int64)
+                        if len(found):
+                            gathered.append((name, found))
+                if gathered:
+                    names = np.repeat([name for name, _ in gathered], [len(found) for _, found in gathered])
+                    yield pa.RecordBatch.from_pydict({"set_id": names, "signature": np.concatenate([found for _, found in gathered])})
+                seen = {None} if len(seen) > REMEMBERED_SETS else seen
 
-    signed = described.select("set_id", F.explode("signatures").alias("signature"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    described = store(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+    # Signatures outweigh the texts, so they are only shuffled, never stored.
+    signed = docs.select("text").mapInArrow(sign, "set_id long, signature long")
     least = F.min("set_id").over(Window.partitionBy("signature"))
     ties = signed.select("set_id", least.alias("a")).where("a != set_id").select("a", F.col("set_id").alias("b"))
     clusters = connected_components(ties)
