@@ -28,7 +28,7 @@ from lookalike.llm.tables import read_table, store
 
 SHINGLE_WORDS = 3
 SIMILARITY = 90  # per cent
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 3_000_000
 BROADCAST_ROWS = 1_000_000
 REMEMBERED_SETS = 2_000_000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))

@@ -111,7 +111,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = TOKEN_LIMIT) ->
             text = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
             size = pc.binary_length(text)
             marked = pc.replace_substring(text, WORD_MARK, " ")
-            marked = pc.if_else(pc.equal(size, 0), "", pc.binary_join_element_wise(" ", marked, "").cast(pa.large_string()))
+            empty, blank = (pa.scalar(value, pa.large_string()) for value in ("", " "))
+            marked = pc.if_else(pc.equal(size, 0), empty, pc.binary_join_element_wise(blank, marked, empty))
             rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), size.cast(pa.int64()), marked], ["doc_id", "n_bytes", "text"])
             for part, texts in tx.slices(rows):
                 pieces = split_parts(texts)
