@@ -7,9 +7,12 @@ all shingles is divided into about k / 2 parts of three cells each. At most one
 differs in at least one part, so two of its three cells are equal, and each choice of two
 cells is a signature. Sets that share a signature are candidates.
 
-Candidates are not expanded into pairs. The sets of a signature are tied to one of them,
-which gives clusters that hold every candidate pair. Each cluster is compared exactly, a
-large one in blocks, and only links that connect groups not yet connected are returned.
+Candidates are not expanded into pairs. The sets of a signature are tied to the smallest
+of them, its hub, so any two candidates are tied to a common hub. Around each hub, sketches
+rule out most sets that only share a passage: a sketch holds for every hash bucket whether
+the number of shingles in it is odd, and two sketches never differ in more places than the
+sets do. What stays connected is a cluster. Each cluster is compared exactly, a large one in
+blocks, and only links that connect groups not yet connected are returned.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lookalike.llm import texts as tx
@@ -29,6 +32,8 @@ from lookalike.llm.tables import read_table, store
 SHINGLE_WORDS = 3
 SIMILARITY = 90  # per cent
 BLOCK_SHINGLES = 3_000_000
+BLOCK_SKETCHES = 20_000
+MIN_SKETCH_BITS = 256
 BROADCAST_ROWS = 1_000_000
 REMEMBERED_SETS = 2_000_000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -97,6 +102,91 @@ def signatures(elements: np.ndarray, similarity: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """One bit for each hash bucket: whether an odd number of elements falls into it."""
+    bits = max(MIN_SKETCH_BITS, 1 << max(len(elements) - 1, 0).bit_length())
+    odd = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _fold(packed: bytes, width: int) -> np.ndarray:
+    """A sketch over fewer buckets, made from a larger one."""
+    return np.bitwise_xor.reduce(np.frombuffer(packed, dtype=np.uint64).reshape(-1, width // 8), axis=0)
+
+
+def close_pairs(sizes: np.ndarray, sketches: list[bytes], similarity: int) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which can be similar by their sizes and sketches.
+
+    Similar sets of sizes a and b differ in at most (a + b) (100 - s) / (100 + s) elements.
+    """
+    width = min(map(len, sketches))
+    folded = np.stack([_fold(packed, width) for packed in sketches])
+    left, reached, found = np.arange(len(sizes)), [], []
+    while len(left):
+        if not reached:
+            reached, left = [int(left[0])], left[1:]
+        at = reached.pop()
+        apart = np.bitwise_count(folded[left] ^ folded[at]).sum(axis=1, dtype=np.int64)
+        close = (100 + similarity) * apart <= (100 - similarity) * (sizes[left] + sizes[at])
+        new = left[close].tolist()
+        found += [(at, other) for other in new]
+        reached += new
+        left = left[~close]
+    return found
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``key``, from batches in which equal values follow each other."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        if kept and kept[-1].column(key)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches(kept)
+            kept = []
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            kept.append(batch.slice(low, high - low))
+            if high < len(keys):
+                yield pa.Table.from_batches(kept)
+                kept = []
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
+def _meetings(block: str, blocks: str) -> Column:
+    """Every block meets every other one, and itself, once; ``low`` and ``high`` name the meeting."""
+    others = F.sequence(F.lit(0), F.col(blocks) - 1)
+    return F.transform(others, lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
+
+
+def close_ties(ties: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """Keep of the candidates around each hub the connections that sketches allow.
+
+    ``ties`` has a hub ``a`` and a set ``b``, ``classes`` has ``set_id``, ``size`` and
+    ``sketch``. Returns ``a`` and ``b``, so that any two similar sets with a common hub
+    stay connected. A hub with many sets is dealt with in blocks.
+    """
+    ties = store(ties.distinct(), "candidate-ties")
+    members = ties.select(F.col("a").alias("hub"), F.col("b").alias("set_id")).union(ties.select("a", "a").distinct())
+    counts = ties.groupBy("a").agg(F.ceil((F.count("*") + 1) / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    members = members.join(counts.withColumnRenamed("a", "hub"), "hub").join(classes.select("set_id", "size", "sketch"), "set_id")
+    members = members.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    dealt = members.select("hub", "set_id", "size", "sketch", F.inline(_meetings("block", "blocks")))
+    dealt = dealt.select(F.xxhash64("hub", "low", "high").alias("meeting"), "set_id", "size", "sketch")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _runs(batches, "meeting"):
+            names = group.column("set_id").to_numpy()
+            pairs = close_pairs(group.column("size").to_numpy(), group.column("sketch").to_pylist(), similarity)
+            if pairs:
+                a, b = np.array(pairs).T
+                yield pa.RecordBatch.from_pydict({"a": names[a], "b": names[b]})
+
+    return dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long")
+
+
 def _find(parent: list[int], node: int) -> int:
     while parent[node] != node:
         parent[node] = parent[parent[node]]
@@ -144,8 +234,13 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
         for batch in batches:
             for rows, texts in tx.slices(batch):
                 sets = shingle_sets(texts, words)
-                columns = [rows.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), pa.array(list(map(set_name, sets)), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+                columns = [
+                    rows.column("doc_id"),
+                    pa.array(list(map(len, sets)), pa.int64()),
+                    pa.array(list(map(set_name, sets)), pa.int64()),
+                    pa.array(list(map(sketch, sets)), pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}
@@ -165,15 +260,17 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
                 seen = {None} if len(seen) > REMEMBERED_SETS else seen
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = store(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+    described = store(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, sketch binary"), "shingle-sets")
     # Signatures outweigh the texts, so they are only shuffled, never stored.
     signed = docs.select("text").mapInArrow(sign, "set_id long, signature long")
     least = F.min("set_id").over(Window.partitionBy("signature"))
     ties = signed.select("set_id", least.alias("a")).where("a != set_id").select("a", F.col("set_id").alias("b"))
-    clusters = connected_components(ties)
+    # One text stands for all with its set.
+    classes = described.where("set_id is not null").groupBy("set_id")
+    classes = classes.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    clusters = connected_components(close_ties(ties, classes, similarity))
 
-    # One text of each candidate class, with its cluster and a block within it.
-    classes = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    # The text of each candidate class, with its cluster and a block within it.
     chosen = classes.join(clusters.withColumnRenamed("node", "set_id"), "set_id")
     room = Window.partitionBy("component")
     blocks = F.ceil(F.sum("size").over(room) / BLOCK_SHINGLES).cast("int")
@@ -181,11 +278,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     chosen = store(chosen.select("set_id", "doc_id", "component", "blocks", "block"), "candidate-sets")
     small = chosen.count() <= BROADCAST_ROWS
     wanted = docs.join(F.broadcast(chosen) if small else chosen, "doc_id")
-    # Every block meets every other one once; ``low`` and ``high`` name the meeting.
-    meetings = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
-    )
-    wanted = wanted.select("set_id", "component", "block", F.inline(meetings), "text")
+    wanted = wanted.select("set_id", "component", "block", F.inline(_meetings("block", "blocks")), "text")
 
     def compare(meeting: pa.Table) -> pa.Table:
         low, high = meeting.column("low")[0].as_py(), meeting.column("high")[0].as_py()

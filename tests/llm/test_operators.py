@@ -134,3 +134,15 @@ def test_field_marginals_equal_a_sum_over_all_state_sequences():
         total, toxic = total + weight, toxic + weight * states
     at = np.flatnonzero(codes)
     assert field.marginals(at, codes[at], len(codes)) == pytest.approx((toxic / total)[at])
+
+
+def test_sketches_never_part_similar_sets():
+    numbers = np.random.default_rng(3)
+    for size in (4, 60, 700):
+        whole = numbers.integers(0, 1 << 62, size, dtype=np.int64).astype(np.uint64)
+        shorter = whole[: size - size // 5]
+        other = numbers.integers(0, 1 << 62, size, dtype=np.int64).astype(np.uint64)
+        sets = [np.sort(whole), np.sort(shorter), np.sort(other)]
+        pairs = similar.close_pairs(np.array(list(map(len, sets))), list(map(similar.sketch, sets)), 80)
+        assert (0, 1) in pairs
+        assert size < 60 or len(pairs) == 1
