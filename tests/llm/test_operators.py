@@ -10,7 +10,7 @@ import regex
 import sentencepiece
 import tiktoken
 
-from lookalike.llm import bpe, language, main_text, merkle, quality, secrets, similar, token_counts, toxicity
+from lookalike.llm import bpe, contamination, language, main_text, merkle, quality, secrets, similar, token_counts, toxicity
 from lookalike.llm import texts as tx
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -146,3 +146,21 @@ def test_sketches_never_part_similar_sets():
         pairs = similar.close_pairs(np.array(list(map(len, sets))), list(map(similar.sketch, sets)), 80)
         assert (0, 1) in pairs
         assert size < 60 or len(pairs) == 1
+
+
+def test_leaks_are_copied_items_not_common_words(spark):
+    pick = random.Random(9)
+    rare = ["".join(pick.choices("abcdefghik", k=7)) for _ in range(400)]
+    common = ["the", "of", "and", "is"]
+
+    def prose(n):
+        return [pick.choice(common if pick.random() < 0.5 else rare[200:]) for _ in range(n)]
+
+    items = {i: [w for word in rare[20 * i : 20 * i + 12] for w in (word, pick.choice(common))] for i in range(8)}
+    docs = [(i, " ".join(prose(150) + (items[i] if i < 8 else []) + prose(90))) for i in range(40)]
+    docs += [(100, " ".join(items[3]).upper()), (101, None), (102, "")]
+    benchmark = [(i, " ".join(words)) for i, words in items.items()] + [(8, None), (9, "")]
+    found = contamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")
+    )
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(i, i) for i in range(8)} | {(100, 3)}
