@@ -124,6 +124,19 @@ def test_main_text_without_article_leaves_shared_lines_out(spark):
     assert {row.page_id: row.text for row in found} == {**{i: f"Story {i} & more" for i in range(4)}, 8: "", 9: "T\nAb"}
 
 
+def test_main_text_leaves_lines_repeated_inside_articles_out(spark):
+    def page(*lines):
+        return "<nav>Menu</nav><article>" + "".join(f"<p>{line}</p>" for line in lines) + "</article>"
+
+    notice = "Sign up here."
+    rows = [(i, f"http://a.example/x/{i}", page(f"Headline {i}", notice, f"The whole long story number {i}.")) for i in range(3)]
+    copied = ["Copied headline", "A story that two pages tell.", "Its second part."]
+    rows += [(7, "http://b.example/1", page(*copied)), (8, "http://b.example/2", page(*copied, "One more line."))]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {i: f"Headline {i}\nThe whole long story number {i}." for i in range(3)}
+    assert {row.page_id: row.text for row in found} == {**expected, 7: "\n".join(copied), 8: "\n".join([*copied, "One more line."])}
+
+
 def test_field_marginals_equal_a_sum_over_all_state_sequences():
     field = toxicity.ToxicField({"bad": 1}, np.array([-2.0, 1.5]), np.array([[0.2, -0.3], [-0.1, 0.6]]))
     codes = np.array([0, 1, 0, 0, 1, 0])
