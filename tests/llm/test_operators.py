@@ -177,3 +177,15 @@ def test_leaks_are_copied_items_not_common_words(spark):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")
     )
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(i, i) for i in range(8)} | {(100, 3)}
+
+
+def test_leaks_of_long_items_are_found(spark):
+    pick = random.Random(12)
+    words = ["".join(pick.choices("abcdefghik", k=6)) for _ in range(3000)]
+    items = [(i, " ".join(pick.choices(words, k=length))) for i, length in enumerate([40, 240, 500, 1500])]
+    docs = [(i, " ".join([*pick.choices(words, k=200), text, *pick.choices(words, k=300)])) for i, text in items]
+    docs += [(10 + i, " ".join(pick.choices(words, k=2000))) for i in range(10)]
+    found = contamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((row.doc_id, row.item_id, round(row.covered, 6)) for row in found.collect()) == [(i, i, 1.0) for i in range(4)]
