@@ -362,41 +362,73 @@ def match_explanations(gold: DataFrame, unit: DataFrame) -> DataFrame:
     )
 
 
+def _bounded_premium(keyed: DataFrame, slack: float) -> DataFrame:
+    """Premium vectors with ``left``: the most that an ingredient and all weaker ones can add to any score.
+
+    An ingredient adds at most its weight times its largest budget weight, and several
+    together at most the length of their part of the vector. ``leads`` marks the
+    ingredients without which a score could lose more than ``slack``.
+    """
+    peaks = keyed.filter(F.col("source") == BUDGET).groupBy("ingredient").agg(F.max("unit_weight").alias("peak"))
+    most = F.col("unit_weight") * F.col("peak")
+    weaker = Window.partitionBy("product_no").orderBy(most, "ingredient").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.least(F.sum(most).over(weaker), F.sqrt(F.sum(F.col("unit_weight") * F.col("unit_weight")).over(weaker)))
+    premium = keyed.filter(F.col("source") == PREMIUM).join(peaks, "ingredient").withColumn("left", left)
+    return premium.withColumn("leads", F.col("left") > slack)
+
+
 def approx_top_matches(
     unit: DataFrame,
     numbers: DataFrame,
     dimension: DataFrame,
     k: int = DEFAULT_K,
     ceiling: float = DEFAULT_CEILING,
-    prefix: int = 8,
-    candidates: int = 4 * DEFAULT_K,
+    slack: float = 0.1,
     plan: JoinPlan = JoinPlan(),
 ) -> DataFrame:
-    """Approximate top-k with exact scores, for catalogs too large for the exact join.
-
-    Candidates come from each product's ``prefix`` heaviest ingredients only
-    (prefix filtering): a pair that shares none of them can only score through
-    light weights. The best ``candidates`` per premium product are then re-scored
-    exactly over all their shared ingredients, and the top k of those are kept.
-    Zero-score fill is not part of this search.
+    """Top-k with exact scores, for catalogs too large to score every pair.
+
+    Pairs are first scored over each premium product's leading ingredients only. What the
+    others can add is at most ``slack``, so the k-th best of these partial scores rules out
+    every pair that stays below it even with that addition. All other pairs are scored
+    over all their shared ingredients. Where a pair without any leading ingredient cannot
+    be ruled out, the premium product is compared with the whole budget catalog. No match
+    is lost; ``slack`` only shifts work between the steps. Zero-score fill is not part of this search.
     """
-    keyed = keyed_vectors(unit, numbers)
-    heavy = Window.partitionBy("product_no").orderBy(F.col("unit_weight").desc(), F.col("ingredient"))
-    pruned = keyed.withColumn("w_rank", F.row_number().over(heavy)).filter(F.col("w_rank") <= prefix).drop("w_rank")
-    rough = score_pairs(pruned, plan, other_brand_only=True)
-    w = Window.partitionBy("premium_no").orderBy(F.col("score").desc(), F.col("budget_no"))
-    shortlist = rough.withColumn("c", F.row_number().over(w)).filter(F.col("c") <= candidates).select(
-        "premium_no", "budget_no", "same_brand"
+    checkpoint_dir(unit.sparkSession)
+    keyed = keyed_vectors(unit, numbers).persist()
+    premium = _bounded_premium(keyed, slack).persist()
+    budget = keyed.filter(F.col("source") == BUDGET)
+    rest = premium.groupBy("product_no").agg(F.coalesce(F.max(F.when(~F.col("leads"), F.col("left"))), F.lit(0.0)).alias("rest"))
+    rest = rest.withColumnRenamed("product_no", "premium_no")
+    leading = premium.filter("leads").select(keyed.columns).unionByName(budget)
+    partial = score_pairs(leading, plan, other_brand_only=True).join(rest, "premium_no").persist()
+
+    # Ranks compare rounded scores, so a pair must stay below by more than the rounding.
+    margin = 10.0 ** (1 - TIE_DECIMALS)
+    certain = partial.filter(F.col("score") + F.col("rest") < ceiling - margin)
+    floor = top_k_matches(certain, k).filter(F.col("rank") == k).select("premium_no", (F.col("score") - margin).alias("floor"))
+    floor = rest.join(floor, "premium_no", "left").select("premium_no", "rest", F.coalesce("floor", F.lit(0.0)).alias("floor"))
+    whole = floor.filter((F.col("rest") > 0) & (F.col("rest") >= F.col("floor"))).select(F.col("premium_no").alias("product_no"))
+    open_pairs = (
+        partial.drop("rest")
+        .join(floor.filter((F.col("rest") == 0) | (F.col("rest") < F.col("floor"))), "premium_no")
+        .filter(F.col("score") + F.col("rest") >= F.col("floor"))
+        .select("premium_no", "budget_no", "same_brand")
     )
     p = _side(keyed, PREMIUM, "premium").select("premium_no", "ingredient", "premium_weight")
     b = _side(keyed, BUDGET, "budget").select("budget_no", "ingredient", "budget_weight")
     exact = (
-        shortlist.join(p, "premium_no")
+        open_pairs.join(p, "premium_no")
         .join(b, ["budget_no", "ingredient"])
         .groupBy("premium_no", "budget_no", "same_brand")
         .agg(F.sum(F.col("premium_weight") * F.col("budget_weight")).alias("score"))
     )
-    ranked = top_k_matches(exclude_trivial_matches(exact, ceiling), k)
+    others = premium.select(keyed.columns).join(whole, "product_no", "left_semi").unionByName(budget)
+    exact = exact.unionByName(score_pairs(others, plan, other_brand_only=True))
+    ranked = top_k_matches(exclude_trivial_matches(exact, ceiling), k).checkpoint(eager=True)
+    for kept in (partial, premium, keyed):
+        kept.unpersist()
     return with_product_columns(ranked, numbers, dimension).select(
         "premium_id", "premium_url", "budget_id", "budget_url",
         F.round("score", SCORE_DECIMALS).alias("cosine_similarity"), F.col("rank").cast("int").alias("rank"),

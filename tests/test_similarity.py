@@ -1,5 +1,7 @@
 import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lookalike.operators import quality, serving, similarity
@@ -117,3 +119,24 @@ def test_shared_name_merges_items(spark):
     assert [m.rank for m in item.top_matches] == [1, 1, 2, 2, 3, 3]
     by_product = serving.nest_by_product(gold).collect()
     assert sorted(len(r.top_matches) for r in by_product) == [3, 3]
+
+
+@pytest.mark.parametrize("slack", [0.1, 0.7])
+def test_bounded_search_loses_no_match(spark, slack):
+    pick = random.Random(5)
+    names = [f"I{i}" for i in range(60)]
+    rows = []
+    for source, count in (("premium", 12), ("budget", 150)):
+        for n in range(count):
+            # Equal positions: many light ingredients together decide the score.
+            even = n % 2
+            for place, name in enumerate(pick.sample(names, 25), 1):
+                rows.append((f"{source}{n}", source, f"u{n:03}", f"N{n}", f"B{n % 7}", 1.0, name, 1 if even else place))
+    columns = "product_id string, source string, url string, product_name string, brand string, price_eur double, ingredient string, position int"
+    unit = similarity.unit_vectors(spark.createDataFrame(rows, columns)).cache()
+    dimension = similarity.product_dimension(unit)
+    numbers = similarity.number_products(dimension)
+    exact = similarity.attach_product_metadata(similarity.rank_matches(unit, numbers, fill=False), numbers, dimension)
+    found = similarity.approx_top_matches(unit, numbers, dimension, slack=slack)
+    wanted = ["premium_id", "budget_id", "cosine_similarity", "rank"]
+    assert sorted(found.select(wanted).collect()) == sorted(exact.select(wanted).collect())
