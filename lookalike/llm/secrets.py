@@ -55,6 +55,16 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
+def _outside(first: int, last: int, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The parts of a string from ``first`` to ``last`` that no span covers; spans are sorted by start."""
+    parts, at = [], first
+    for start, end, _ in spans:
+        if at < min(start, last):
+            parts.append((at, min(start, last)))
+        at = max(at, end)
+    return [*parts, (at, last)] if at < last else parts
+
+
 def _runs(inside: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of at least ``length`` marked bytes within one text."""
     edge = np.zeros(len(inside) + 1, dtype=bool)
@@ -135,6 +145,11 @@ class Scanner:
         random = (total >= MIN_RATIO) & (total >= MIN_RATIO_PER_SIGN * size)
         return starts[random], ends[random]
 
+    def leans_random(self, value: str) -> bool:
+        """Whether part of a random string is itself more likely random than ordinary; a name before a key is not."""
+        sign = _SIGN[np.frombuffer(value.encode("ascii"), dtype=np.uint8)]
+        return bool(self.ratio[sign[:-1] * _SIGNS + sign[1:]].sum() > 0)
+
     def scan(self, texts: tx.Texts) -> list[list[tuple[int, int, str]]]:
         """Spans in characters, by start and kind, for each text."""
         found: list[list[tuple[int, int, str]]] = [[] for _ in range(len(texts))]
@@ -145,12 +160,15 @@ class Scanner:
         marked = np.searchsorted(texts.bounds, marks, side="right") - 1
         for i in np.unique(np.concatenate([owner, hex_owner, marked])):
             raw = texts.text_bytes(i)
-            spans = base_spans(raw.decode("utf-8"))
+            text = raw.decode("utf-8")
+            patterns = base_spans(text)
+            spans = list(patterns)
             for start, end in zip(starts[owner == i] - texts.bounds[i], ends[owner == i] - texts.bounds[i], strict=True):
                 first = len(raw[:start].decode("utf-8"))
                 last = first + int(end - start)
-                if not any(a < last and first < b for a, b, _ in spans):
-                    spans.append((first, last, "random"))
+                for part in _outside(first, last, patterns):
+                    if part == (first, last) or self.leans_random(text[slice(*part)]):
+                        spans.append((*part, "random"))
             found[i] = sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
         return found
 

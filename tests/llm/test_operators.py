@@ -189,3 +189,13 @@ def test_leaks_of_long_items_are_found(spark):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     )
     assert sorted((row.doc_id, row.item_id, round(row.covered, 6)) for row in found.collect()) == [(i, i, 1.0) for i in range(4)]
+
+
+def test_rest_of_a_random_string_beside_a_key_is_a_secret():
+    # Credentials made up for the test.
+    key, rest = "AKIA" + "Q7" * 8, "/zX9kV2bR4tW6mY1pL8sN3dQ5"
+    ratio = np.full((secrets._SIGNS, secrets._SIGNS), 3.0)
+    ratio[1:27, 1:27] = -1.0  # letters beside letters are ordinary
+    text = f"see {key}{rest} end"
+    found = secrets.Scanner(ratio).scan(texts_of([text]))[0]
+    assert [(text[a:b], kind) for a, b, kind in found] == [(key, "access"), (rest, "random")]
