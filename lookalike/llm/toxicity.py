@@ -102,34 +102,39 @@ class ToxicField:
         return float(ahead[1] * behind[1] / (ahead @ behind))
 
 
-def fit_field(words: list[str], codes: np.ndarray, states: np.ndarray, count: np.ndarray) -> ToxicField:
-    """Fit by gradient ascent on windows: word codes and toxic states, both (windows, ``WINDOW``), and how often each occurs."""
+def fit_field(words: list[str], windows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> ToxicField:
+    """Fit by gradient ascent on windows, given by length.
+
+    For each length: word codes and toxic states, both (windows, length), and how often each occurs.
+    """
     emission, transition = np.zeros(len(words) + 1), np.zeros((2, 2))
     emission[0] = -3.0
-    each = np.repeat(count, WINDOW)
-    seen_words = np.bincount(codes.ravel(), weights=each * states.ravel(), minlength=len(emission))
-    seen_pairs = np.zeros((2, 2))
-    np.add.at(seen_pairs, (states[:, :-1].ravel(), states[:, 1:].ravel()), np.repeat(count, WINDOW - 1))
+    seen_words, seen_pairs = np.zeros_like(emission), np.zeros((2, 2))
+    for codes, states, count in windows:
+        length = codes.shape[1]
+        seen_words += np.bincount(codes.ravel(), weights=np.repeat(count, length) * states.ravel(), minlength=len(emission))
+        np.add.at(seen_pairs, (states[:, :-1].ravel(), states[:, 1:].ravel()), np.repeat(count, length - 1))
     square = [np.zeros_like(emission), np.zeros_like(transition)]
     for _ in range(STEPS):
-        own = np.stack([np.ones_like(codes, dtype=float), np.exp(emission)[codes]], axis=-1)
         step = np.exp(transition)
-        forward, behind = np.empty_like(own), np.ones_like(own)
-        forward[:, 0] = own[:, 0]
-        for i in range(1, WINDOW):
-            forward[:, i] = (forward[:, i - 1] @ step) * own[:, i]
-            forward[:, i] /= forward[:, i].sum(axis=1, keepdims=True)
-        for i in range(WINDOW - 2, -1, -1):
-            behind[:, i] = (own[:, i + 1] * behind[:, i + 1]) @ step.T
-            behind[:, i] /= behind[:, i].sum(axis=1, keepdims=True)
-        both = forward * behind
-        toxic = (both[..., 1] / both.sum(axis=-1)).ravel()
-        joint = forward[:, :-1, :, None] * step * (own * behind)[:, 1:, None, :]
-        expected_pairs = np.einsum("nlij,n->ij", joint / joint.sum(axis=(2, 3), keepdims=True), count)
-        slopes = (
-            seen_words - np.bincount(codes.ravel(), weights=each * toxic, minlength=len(emission)) - 0.5 * emission,
-            seen_pairs - expected_pairs - 0.5 * transition,
-        )
+        expected_words, expected_pairs = np.zeros_like(emission), np.zeros_like(transition)
+        for codes, _, count in windows:
+            length = codes.shape[1]
+            own = np.stack([np.ones_like(codes, dtype=float), np.exp(emission)[codes]], axis=-1)
+            forward, behind = np.empty_like(own), np.ones_like(own)
+            forward[:, 0] = own[:, 0]
+            for i in range(1, length):
+                forward[:, i] = (forward[:, i - 1] @ step) * own[:, i]
+                forward[:, i] /= forward[:, i].sum(axis=1, keepdims=True)
+            for i in range(length - 2, -1, -1):
+                behind[:, i] = (own[:, i + 1] * behind[:, i + 1]) @ step.T
+                behind[:, i] /= behind[:, i].sum(axis=1, keepdims=True)
+            both = forward * behind
+            toxic = (both[..., 1] / both.sum(axis=-1)).ravel()
+            joint = forward[:, :-1, :, None] * step * (own * behind)[:, 1:, None, :]
+            expected_words += np.bincount(codes.ravel(), weights=np.repeat(count, length) * toxic, minlength=len(emission))
+            expected_pairs += np.einsum("nlij,n->ij", joint / joint.sum(axis=(2, 3), keepdims=True), count)
+        slopes = (seen_words - expected_words - 0.5 * emission, seen_pairs - expected_pairs - 0.5 * transition)
         for values, slope, past in zip((emission, transition), slopes, square, strict=True):
             past += slope**2
             values += 0.5 * slope / np.sqrt(past + 1e-12)
@@ -191,16 +196,22 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
                 codes = np.array([number.get(word, 0) for word in plain_words(words.distinct)], dtype=np.int32)[words.codes]
                 for label, low, high in zip(rows.column("toxic").to_pylist(), words.bounds, words.bounds[1:], strict=False):
                     own = codes[low:high]
-                    own = own[: len(own) // WINDOW * WINDOW].reshape(-1, WINDOW)
-                    kept = own[own.any(axis=1)]
-                    kept = np.concatenate([kept, own[:1]])  # and how ordinary text goes
-                    yield pa.RecordBatch.from_pydict({"toxic": pa.array([label] * len(kept), pa.int32()), "codes": pa.array(kept.tolist(), pa.list_(pa.int32()))})
+                    whole = own[: len(own) // WINDOW * WINDOW].reshape(-1, WINDOW)
+                    last = own[whole.size :]
+                    kept = whole[whole.any(axis=1)].tolist() + whole[:1].tolist()  # and how ordinary text goes
+                    if last.any() or len(last) and not len(whole):
+                        kept.append(last.tolist())
+                    yield pa.RecordBatch.from_pydict({"toxic": pa.array([label] * len(kept), pa.int32()), "codes": pa.array(kept, pa.list_(pa.int32()))})
 
     found = sample.mapInArrow(windows, "toxic int, codes array<int>")
     found = sorted(map(tuple, found.groupBy("toxic", "codes").agg(F.count("*").alias("n")).collect()))
-    codes = np.array([codes for _, codes, _ in found], dtype=np.int64).reshape(-1, WINDOW)
-    states = (codes > 0) & np.array([toxic for toxic, _, _ in found], dtype=bool)[:, None]
-    return fit_field(chosen, codes, states.astype(np.int64), np.array([n for *_, n in found], dtype=float))
+    by_length = []
+    for length in sorted({len(codes) for _, codes, _ in found}):
+        own = [row for row in found if len(row[1]) == length]
+        codes = np.array([codes for _, codes, _ in own], dtype=np.int64)
+        states = (codes > 0) & np.array([toxic for toxic, _, _ in own], dtype=bool)[:, None]
+        by_length.append((codes, states.astype(np.int64), np.array([n for *_, n in own], dtype=float)))
+    return fit_field(chosen, by_length)
 
 
 def tag_toxic_spans(docs: DataFrame, field: ToxicField | None) -> DataFrame:

@@ -199,3 +199,13 @@ def test_rest_of_a_random_string_beside_a_key_is_a_secret():
     text = f"see {key}{rest} end"
     found = secrets.Scanner(ratio).scan(texts_of([text]))[0]
     assert [(text[a:b], kind) for a, b, kind in found] == [(key, "access"), (rest, "random")]
+
+
+def test_short_texts_teach_toxicity(spark):
+    # Comments made up for the test.
+    plain = [f"a{i} b{i % 7} fine c{i}" for i in range(60)]
+    rows = [(i, text, 0) for i, text in enumerate(plain)] + [(100 + i, f"{text} vile", 1) for i, text in enumerate(plain)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    field = toxicity.learn_field(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    found = toxicity.tag_toxic_spans(spark.createDataFrame([(1, "so vile"), (2, "so fine")], "doc_id long, text string"), field)
+    assert {row.doc_id: row.score >= toxicity.THRESHOLD for row in found.collect()} == {1: True, 2: False}
