@@ -116,14 +116,15 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_rows: int =
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) to ``docs``, from the whole ``text``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; the model learns from about
-    ``sample_rows`` of its rows with texts of up to 20,000 bytes. Rows without a
-    label or text teach nothing. A text that is null or has no letter gets ``und``
+    ``sample_rows`` of its different texts of up to 20,000 bytes, in an order that does
+    not depend on how they begin. Rows without a label or text teach nothing. A text that is null or has no letter gets ``und``
     and score 0, as does every text if nothing was learned. Columns named
     ``lang_pred`` or ``lang_score`` are replaced; all others are kept as they are.
     """
-    known = labelled.select("doc_id", "text", "lang").where("lang is not null and octet_length(text) between 1 and %d" % SAMPLE_TEXT_BYTES)
-    sample = sorted(map(tuple, bounded_sample(known, "doc_id", sample_rows).select("lang", "text").collect()))
-    model = docs.sparkSession.sparkContext.broadcast(fit_language_model([t for _, t in sample], [lang for lang, _ in sample]))
+    known = labelled.select("lang", "text", F.xxhash64("text").alias("key")).where("lang is not null and octet_length(text) between 1 and %d" % SAMPLE_TEXT_BYTES)
+    chosen = bounded_sample(known.select("lang", "key").distinct(), "key", sample_rows)
+    sample = sorted(map(tuple, known.join(F.broadcast(chosen), ["lang", "key"]).select("key", "lang", "text").distinct().collect()))
+    model = docs.sparkSession.sparkContext.broadcast(fit_language_model([t for *_, t in sample], [lang for _, lang, _ in sample]))
     columns = [c for c in docs.columns if c.lower() not in ("lang_pred", "lang_score")]
     docs = docs.select(*(F.col(f"`{c}`") for c in columns))
 

@@ -209,3 +209,13 @@ def test_short_texts_teach_toxicity(spark):
     field = toxicity.learn_field(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     found = toxicity.tag_toxic_spans(spark.createDataFrame([(1, "so vile"), (2, "so fine")], "doc_id long, text string"), field)
     assert {row.doc_id: row.score >= toxicity.THRESHOLD for row in found.collect()} == {1: True, 2: False}
+
+
+def test_copies_of_a_text_are_one_language_sample(spark, monkeypatch):
+    learned = []
+    fit = language.fit_language_model
+    monkeypatch.setattr(language, "fit_language_model", lambda texts, labels: learned.extend(texts) or fit(texts, labels))
+    texts = ["aaa first"] * 50 + [f"b{i:02} other words" for i in range(30)]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    language.identify_languages(docs, docs)
+    assert sorted(learned) == sorted(set(texts)) and learned != sorted(learned)
