@@ -87,9 +87,9 @@ def lower(texts: Texts) -> Texts:
     return Texts(_LOWER[texts.data], texts.bounds)
 
 
-def words(texts: Texts) -> Pieces:
-    """The runs of characters that are not ASCII white space."""
-    inside = ~_SPACE[texts.data]
+def words(texts: Texts, separators: np.ndarray = _SPACE) -> Pieces:
+    """The runs of characters that are not ASCII white space, or not in another table of separating bytes."""
+    inside = ~separators[texts.data]
     edge = np.zeros(len(inside) + 1, dtype=bool)
     edge[texts.bounds] = True
     starts = inside.copy()
