@@ -18,8 +18,11 @@ from lookalike.config import checkpoint_dir
 _LOCAL_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
-    """Adds ``name`` = 1, 2, ... in the order given by ``order`` (a total order is expected)."""
+def number_rows(df: DataFrame, order: list[Column], name: str = "row_no", kind: str = "int") -> DataFrame:
+    """Adds ``name`` = 1, 2, ... in the order given by ``order`` (a total order is expected).
+
+    ``kind`` is the type of the numbers; tables that may pass two billion rows need ``long``.
+    """
     checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
@@ -34,6 +37,6 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _LOCAL_BITS)
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast(kind))
         .drop("_part", "_mono", "_offset")
     )
