@@ -25,6 +25,7 @@ SAMPLE_ROWS = 4000
 SAMPLE_TEXT_BYTES = 20_000
 LANDMARKS_PER_LANGUAGE = 40
 RIDGE = 1e-3
+SLICE_BYTES = 1 << 20  # the arrays of n-grams take some fifty times as much
 UNDETERMINED = "und"
 
 # Signs: white space, digits, other ASCII signs, letters without case, then the bytes of other characters.
@@ -76,8 +77,10 @@ class LanguageModel:
 def fit_language_model(texts: list[str], labels: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
     """Fit on labelled texts. The first ``landmarks`` texts of each language are its landmarks."""
     languages = sorted(set(labels))
-    target = np.array([[label == language for language in languages] for label in labels], dtype=np.float64).reshape(-1, len(languages))
-    chosen = np.concatenate([np.flatnonzero(column)[:landmarks] for column in target.T]) if languages else np.zeros(0, dtype=int)
+    if not languages:
+        return LanguageModel([], np.zeros(0, dtype=np.int32), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
+    target = np.array([[label == language for language in languages] for label in labels], dtype=np.float64)
+    chosen = np.concatenate([np.flatnonzero(column)[:landmarks] for column in target.T])
     marks = tx.from_column(pa.array([texts[i] for i in chosen], pa.string()))
     found = np.unique(np.concatenate([grams for grams, _ in _grams(marks)]))
     feature = np.full(_SIGNS + _SIGNS**2 + _SIGNS**3, len(found), dtype=np.int32)
@@ -87,12 +90,10 @@ def fit_language_model(texts: list[str], labels: list[str], landmarks: int = LAN
     for grams, owner in _grams(marks):
         present[owner, feature[grams]] = 1
     model.landmarks = present[:, :-1] / np.maximum(np.sqrt(present[:, :-1].sum(axis=1, keepdims=True)), 1)
-    if not languages:
-        return LanguageModel(languages, feature, model.landmarks, np.zeros((0, 0)), np.zeros(0))
     values, vectors = np.linalg.eigh((model.landmarks @ model.landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     nystroem = vectors[:, kept] / np.sqrt(values[kept])
-    rows = [model.similarities(part) for _, part in tx.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]))]
+    rows = [model.similarities(part) for _, part in tx.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), size=SLICE_BYTES)]
     points = np.concatenate(rows).astype(np.float64) @ nystroem
     # Every language weighs the same, however many texts it has.
     weight = (target / target.sum(axis=0)).sum(axis=1, keepdims=True) / len(languages)
@@ -131,7 +132,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_rows: int =
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = pa.array([*model.value.languages, UNDETERMINED])
         for batch in batches:
-            for rows, texts in tx.slices(batch):
+            for rows, texts in tx.slices(batch, size=SLICE_BYTES):
                 best = np.full(len(texts), len(languages) - 1)
                 score = np.zeros(len(texts))
                 if model.value.languages:

@@ -53,6 +53,13 @@ def test_token_counts_equal_the_library(spark):
         assert (found[i].n_tokens, found[i].over_limit, found[i].n_bytes) == (count, count > 4096, len((text or "").encode()))
 
 
+def test_without_labelled_languages_every_text_is_undetermined(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        found = language.identify_languages(rows, rows).collect()
+        assert [(row.lang_pred, row.lang_score) for row in found] == [("und", 0.0)] * rows.count()
+
+
 def test_language_model_separates_held_out_texts():
     def text(seed, letters):
         pick = random.Random(seed)
@@ -124,17 +131,29 @@ def test_main_text_without_article_leaves_shared_lines_out(spark):
     assert {row.page_id: row.text for row in found} == {**{i: f"Story {i} & more" for i in range(4)}, 8: "", 9: "T\nAb"}
 
 
-def test_main_text_leaves_lines_repeated_inside_articles_out(spark):
+def test_main_text_keeps_sentences_repeated_inside_neighbouring_articles(spark):
     def page(*lines):
-        return "<nav>Menu</nav><article>" + "".join(f"<p>{line}</p>" for line in lines) + "</article>"
+        return "<nav>Menu</nav><article>" + "".join(f"<p>{line}</p>" for line in lines) + "<p class=notice>Sign up.</p></article>"
 
-    notice = "Sign up here."
-    rows = [(i, f"http://a.example/x/{i}", page(f"Headline {i}", notice, f"The whole long story number {i}.")) for i in range(3)]
-    copied = ["Copied headline", "A story that two pages tell.", "Its second part."]
-    rows += [(7, "http://b.example/1", page(*copied)), (8, "http://b.example/2", page(*copied, "One more line."))]
+    rows = [(i, f"http://a.example/x/{i}", page(f"Headline {i}", "So it goes.", f"The whole long story number {i}.")) for i in range(3)]
     found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    expected = {i: f"Headline {i}\nThe whole long story number {i}." for i in range(3)}
-    assert {row.page_id: row.text for row in found} == {**expected, 7: "\n".join(copied), 8: "\n".join([*copied, "One more line."])}
+    expected = {i: f"Headline {i}\nSo it goes.\nThe whole long story number {i}." for i in range(3)}
+    assert {row.page_id: row.text for row in found} == expected
+
+
+def test_template_lines_of_long_equal_tables():
+    cells = [1] * 50_000
+    assert main_text.template_lines([0, *cells, 2], [5, *cells, 3]) == (list(range(1, 50_001)),) * 2
+    pick = random.Random(8)
+    for _ in range(200):
+        left, right = ([pick.randint(0, 4) for _ in range(pick.randint(0, 9))] for _ in range(2))
+        longest = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, a in enumerate(left):
+            for j, b in enumerate(right):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        pairs = main_text.common_lines(left, right)
+        assert len(pairs) == longest[-1][-1] and all(left[i] == right[j] for i, j in pairs)
+        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:], strict=False))
 
 
 def test_field_marginals_equal_a_sum_over_all_state_sequences():
