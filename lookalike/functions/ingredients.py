@@ -15,6 +15,9 @@ with no Python worker. The order of the steps defines the vocabulary:
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +37,6 @@ LABEL_PATTERNS = [
 # Parentheticals naming water, removed from the whole list.
 WATER_PARENTHETICALS = [r"\(Aqua[^)]*\)", r"\(Water[^)]*\)", r"\(Eau[^)]*\)"]
 
-# Separators that become commas, with the whitespace around them.
-SEPARATORS = [r"[|]", r"[*]", "[·]", "[•]", r"[.]"]
-
 # Spellings of water mapped to AQUA by whole-token lookup.
 WATER_SYNONYMS = [
     "WATER", "EAU", "AQUA/WATER", "WATER/AQUA", "AQUA/WATER/EAU", "WATER/AQUA/EAU",
@@ -64,6 +64,25 @@ FOOTNOTE_PATTERNS = [
 
 MIN_TOKEN_LENGTH = 3
 
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Which tokens are no ingredients and which are other spellings of one.
+
+    ``noise`` are regular expressions: a token containing one, in any case, is dropped.
+    ``synonyms`` map whole upper-case tokens to the name that replaces them.
+    """
+
+    synonyms: Mapping[str, str]
+    noise: tuple[str, ...]
+
+    def extended(self, synonyms: Mapping[str, str] | None = None, noise: Iterable[str] = ()) -> Vocabulary:
+        """This vocabulary with further entries; a new synonym replaces an old one for the same token."""
+        return Vocabulary({**self.synonyms, **(synonyms or {})}, (*self.noise, *noise))
+
+
+VOCABULARY = Vocabulary({spelling: CANONICAL_WATER for spelling in WATER_SYNONYMS}, tuple(FOOTNOTE_PATTERNS))
+
 # Stands in for a protected comma between the protect and restore steps.
 _PROTECTED = "\u0001"
 
@@ -78,14 +97,9 @@ def _java(pattern: str) -> str:
 
 _LABELS_REGEX = "(?iU)^" + "".join(f"(?:{_java(p)})?{WS}*" for p in LABEL_PATTERNS)
 _SEPARATORS_REGEX = rf"(?U){WS}*[|*·•.]{WS}*"
-_FOOTNOTE_REGEX = "(?iU)" + "|".join(f"(?:{_java(p)})" for p in FOOTNOTE_PATTERNS)
 _COLOUR_CODE_REGEX = rf"(?U)^CI{WS}+\d+$"
 
 
-def _synonym_map() -> Column:
-    return F.create_map(*[x for key in WATER_SYNONYMS for x in (F.lit(key), F.lit(CANONICAL_WATER))])
-
-
 def strip_list_labels(c: Column | str) -> Column:
     """Remove leading 'Ingredients' and 'INCI' labels, each pattern tried once in order."""
     out = col_(c)
@@ -132,17 +146,23 @@ def clean_token(token: Column) -> Column:
     return strip_unicode(F.regexp_replace(out, r"\*+$", ""))
 
 
-def is_footnote(cleaned: Column) -> Column:
+def is_footnote(cleaned: Column, vocabulary: Vocabulary = VOCABULARY) -> Column:
     """A footnote, a bare number or a ppm value rather than an ingredient."""
-    return F.coalesce(cleaned.rlike(_FOOTNOTE_REGEX), F.lit(False))
+    if not vocabulary.noise:
+        return F.lit(False)
+    patterns = "(?iU)" + "|".join(f"(?:{_java(p)})" for p in vocabulary.noise)
+    return F.coalesce(cleaned.rlike(patterns), F.lit(False))
 
 
-def apply_synonym(cleaned: Column) -> Column:
-    """Whole-token lookup of the water spellings; other tokens are kept as they are.
+def apply_synonym(cleaned: Column, vocabulary: Vocabulary = VOCABULARY) -> Column:
+    """Whole-token lookup of other spellings; other tokens are kept as they are.
 
     ``cleaned`` is already stripped by :func:`clean_token`.
     """
-    return F.coalesce(F.try_element_at(_synonym_map(), cleaned), cleaned)
+    if not vocabulary.synonyms:
+        return cleaned
+    names = F.create_map(*[F.lit(x) for pair in vocabulary.synonyms.items() for x in pair])
+    return F.coalesce(F.try_element_at(names, cleaned), cleaned)
 
 
 def is_short(synonym: Column) -> Column:
@@ -161,7 +181,7 @@ def ingredient_list_by_token(c: Column | str) -> Column:
     pieces = split_ingredients(normalize_list_text(c))
     cleaned = F.transform(pieces, clean_token)
     kept = F.filter(cleaned, lambda t: ~is_footnote(t))
-    synonyms = F.transform(kept, apply_synonym)
+    synonyms = F.transform(kept, lambda t: apply_synonym(t))
     good = F.filter(synonyms, lambda t: ~is_short(t) & ~is_colour_code(t))
     return F.array_distinct(good)
 
@@ -180,18 +200,26 @@ def _clean_protected_text(protected: Column) -> Column:
     return F.regexp_replace(out, rf"(?U)(?<=[^,\s\x1c-\x1f]){WS}+\d+\.?\d*{WS}*%", "")
 
 
-def ingredient_list(c: Column | str) -> Column:
-    """Ordered, duplicate-free canonical tokens of an ingredient text.
+def cleaned_tokens(c: Column | str) -> Column:
+    """All tokens of an ingredient text in order, cleaned but not yet checked against a vocabulary.
 
-    Null, blank and all-noise texts give an empty array. The per-token cleaning
-    runs as four passes over the whole text, so only the footnote, synonym and
-    length checks run per token. ``array_distinct`` keeps the first occurrence,
-    so positions follow the list order.
+    The per-token cleaning runs as four passes over the whole text.
     """
     protected = F.regexp_replace(normalize_list_text(c), r"(?U)(\d),(\d)", "$1" + _PROTECTED + "$2")
     pieces = F.split(_clean_protected_text(protected), ",", -1)
-    cleaned = F.transform(pieces, lambda t: strip_unicode(F.replace(t, F.lit(_PROTECTED), F.lit(","))))
-    kept = F.filter(cleaned, lambda t: ~is_footnote(t))
-    synonyms = F.transform(kept, apply_synonym)
-    good = F.filter(synonyms, lambda t: ~is_short(t) & ~is_colour_code(t))
-    return F.array_distinct(good)
+    return F.transform(pieces, lambda t: strip_unicode(F.replace(t, F.lit(_PROTECTED), F.lit(","))))
+
+
+def canonical_tokens(cleaned: Column | str, vocabulary: Vocabulary = VOCABULARY) -> Column:
+    """The ingredients among cleaned tokens, by their canonical names; repeats keep their first place."""
+    kept = F.filter(cleaned, lambda t: ~is_footnote(t, vocabulary))
+    synonyms = F.transform(kept, lambda t: apply_synonym(t, vocabulary))
+    return F.array_distinct(F.filter(synonyms, lambda t: ~is_short(t) & ~is_colour_code(t)))
+
+
+def ingredient_list(c: Column | str, vocabulary: Vocabulary = VOCABULARY) -> Column:
+    """Ordered, duplicate-free canonical tokens of an ingredient text.
+
+    Null, blank and all-noise texts give an empty array. Positions follow the list order.
+    """
+    return canonical_tokens(cleaned_tokens(c), vocabulary)

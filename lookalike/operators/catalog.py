@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookalike.functions.ingredients import ingredient_list
+from lookalike.functions.ingredients import VOCABULARY, Vocabulary, canonical_tokens, cleaned_tokens, ingredient_list
 from lookalike.functions.prices import parse_price
 from lookalike.functions.text import blank_to_null, is_blank
 from lookalike.schemas import BUDGET, PREMIUM
@@ -196,13 +196,13 @@ def assign_product_ids(products: DataFrame, content: list[str] | None = None) ->
     return expand_copies(collapse_copies(products, content))
 
 
-def explode_silver(products: DataFrame) -> DataFrame:
+def explode_silver(products: DataFrame, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
     """Silver: one row per product and canonical ingredient, positions 1..n.
 
     Tokens are computed once per distinct product row, before its copies are
     generated; a product without tokens disappears.
     """
-    distinct = collapse_copies(products).withColumn("tokens", ingredient_list("ingredients")).filter(
+    distinct = collapse_copies(products).withColumn("tokens", ingredient_list("ingredients", vocabulary)).filter(
         F.size("tokens") > 0
     )
     with_ids = expand_copies(distinct)
@@ -215,6 +215,24 @@ def explode_silver(products: DataFrame) -> DataFrame:
     )
 
 
-def build_silver(landing: Landing) -> DataFrame:
+def build_silver(landing: Landing, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
     """Product-by-ingredient table of both catalogs from the current bronze rows."""
-    return explode_silver(catalog_products(landing))
+    return explode_silver(catalog_products(landing), vocabulary)
+
+
+def vocabulary_impact(landing: Landing, extended: Vocabulary, existing: Vocabulary = VOCABULARY) -> DataFrame:
+    """Ingredients that gain or lose products when the vocabulary changes, per source.
+
+    Each distinct product row is read and cleaned once and checked against both
+    vocabularies. Nothing is written, so a change can be looked at before it is made.
+    """
+    distinct = collapse_copies(catalog_products(landing)).select("source", "n_copies", cleaned_tokens("ingredients").alias("cleaned"))
+    both = distinct.select(
+        "source", "n_copies", canonical_tokens("cleaned", existing).alias("before"), canonical_tokens("cleaned", extended).alias("after")
+    )
+    each = both.select("*", F.explode(F.array_union("before", "after")).alias("ingredient"))
+
+    def products(tokens: str) -> F.Column:
+        return F.sum(F.when(F.array_contains(tokens, F.col("ingredient")), F.col("n_copies")).otherwise(0)).alias(f"products_{tokens}")
+
+    return each.groupBy("source", "ingredient").agg(products("before"), products("after")).filter("products_before <> products_after")

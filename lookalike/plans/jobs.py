@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookalike.config import scratch_path
 from lookalike.operators import catalog, quality, serving, similarity
+from lookalike.plans.extraction import pages_to_bronze
 from lookalike.schemas import BUDGET, PREMIUM
 from lookalike.sources import storage
 from lookalike.sources.feeds import Landing
@@ -74,33 +74,47 @@ def find_dupes(
 
 
 def load_serving(spark: SparkSession, gold_path: str, serving_path: str) -> DataFrame:
-    """Gold to serving: nest, write, verify against gold, then publish as a new version.
+    """Gold to serving: nest, write a new version, verify that version against gold, then serve it.
 
     Returns the verification row. A failed check leaves the served version as it was.
     """
     gold = storage.read_gold(spark, gold_path)
     quality.require_non_empty(gold, "gold")
     items = serving.nest_matches(gold)
-    written_path = scratch_path(spark, "serving")
-    items.write.parquet(written_path)
-    written = spark.read.parquet(written_path)
-    report = quality.require_passed(quality.verify_load(gold, items, written), "serving load")
-    storage.publish_serving(written, serving_path)
-    return report
+    reports = []
+    storage.publish_serving(
+        items, serving_path, lambda stored: reports.append(quality.require_passed(quality.verify_load(gold, items, stored), "serving load"))
+    )
+    return reports[0]
+
+
+def build_layers(landing: Landing, output_dir: str) -> DataFrame:
+    """Silver, gold and serving of a landing area under ``output_dir``, stopping at the first failed stage or check.
+
+    A failed run leaves the served table as it was. Returns the served table.
+    """
+    out, spark = output_dir.rstrip("/"), landing.deliveries.sparkSession
+    bronze_to_silver(landing, f"{out}/silver")
+    find_dupes(spark, f"{out}/silver", f"{out}/gold")
+    load_serving(spark, f"{out}/gold", f"{out}/serving")
+    return storage.read_serving(spark, f"{out}/serving")
 
 
 def weekly_refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Bronze to silver to gold to serving, stopping at the first failed stage or check.
+    """The scheduled run over the manifest and the feed tables in ``input_dir``; see :func:`build_layers`."""
+    return build_layers(Landing.from_folder(spark, input_dir), output_dir)
+
+
+def crawl_to_serving(pages: DataFrame, output_dir: str) -> DataFrame:
+    """Stored pages of a fresh crawl to bronze CSV files, and from these to the served table."""
+    bronze_dir = f"{output_dir.rstrip('/')}/bronze"
+    pages_to_bronze(pages, bronze_dir)
+    return build_layers(Landing.from_bronze(pages.sparkSession, bronze_dir), output_dir)
+
+
+def recover_bad_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Rebuild all layers where uploads were empty or older than what they replaced.
 
-    ``input_dir`` holds the manifest and the feed tables; layers go under
-    ``output_dir``. A failed run leaves the previously published serving table
-    as it was. Returns the published serving table.
+    Every path goes back to its newest stored content; the stored deliveries stay as they are.
     """
-    landing = Landing.from_folder(spark, input_dir)
-    silver_path = f"{output_dir.rstrip('/')}/silver"
-    gold_path = f"{output_dir.rstrip('/')}/gold"
-    serving_path = f"{output_dir.rstrip('/')}/serving"
-    bronze_to_silver(landing, silver_path)
-    find_dupes(spark, silver_path, gold_path)
-    load_serving(spark, gold_path, serving_path)
-    return storage.read_serving(spark, serving_path)
+    return build_layers(Landing.from_folder(spark, input_dir).recovered(), output_dir)

@@ -29,6 +29,10 @@ BROWSE_TEXT = "lu"
 BROWSE_MIN_SIMILARITY = 0.3
 MIN_SIMILARITY = 0.5
 
+# Vocabulary entries under review.
+PROPOSED_SYNONYMS = {"WASSER": "AQUA", "INHALTSSTOFFE: AQUA": "AQUA", "INHALTSSTOFFE: WATER": "AQUA"}
+PROPOSED_NOISE = ["NATÜRLICH", "ÄTHERISCH", "CERTIFIED ORGANIC"]
+
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.of(spark, data_dir)
@@ -218,6 +222,12 @@ def ingredient_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingredient_census(_ws(spark, data_dir).silver)
 
 
+def vocabulary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview of the vocabulary entries under review."""
+    extended = ING.VOCABULARY.extended(PROPOSED_SYNONYMS, PROPOSED_NOISE)
+    return catalog.vocabulary_impact(_ws(spark, data_dir).landing, extended)
+
+
 # ---------------------------------------------------------------- weights and similarity
 
 
@@ -346,6 +356,15 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.weekly_refresh(spark, data_dir, config.scratch_path(spark, "weekly"))
 
 
+def crawl_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run from the stored pages, into a fresh location."""
+    return jobs.crawl_to_serving(_pages(spark, data_dir), config.scratch_path(spark, "crawl"))
+
+
+def recover_bad_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.recover_bad_uploads(spark, data_dir, config.scratch_path(spark, "recovery"))
+
+
 def nest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.nest_by_product(_ws(spark, data_dir).gold)
 

@@ -1,8 +1,8 @@
 """Materialised layers of one input folder, shared by the reports over it.
 
-Silver and gold are computed once per session and input folder and cut from
-their lineage with a reliable checkpoint, so the many reports over them do not
-re-run the ETL and the similarity join.
+Silver and gold are computed once per session and state of the input folder and cut
+from their lineage with a reliable checkpoint, so the many reports over them do not
+re-run the ETL and the similarity join. When a table changes, they are computed anew.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lookalike.config import checkpoint_dir
 from lookalike.operators import catalog, serving, similarity
+from lookalike.schemas import FEEDS
 from lookalike.sources.feeds import Landing
+from lookalike.sources.storage import modification_times
 
-_CACHE: dict[tuple[int, str], "Workspace"] = {}
+_CACHE: dict[tuple[int, str], tuple[tuple[int, ...], "Workspace"]] = {}
 
 
 class Workspace:
@@ -25,10 +27,10 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
-        key = (id(spark), data_dir)
-        if key not in _CACHE:
-            _CACHE[key] = cls(spark, data_dir)
-        return _CACHE[key]
+        key, state = (id(spark), data_dir), modification_times(spark, [f"{data_dir}/{name}.parquet" for name in ("deliveries", *FEEDS)])
+        if key not in _CACHE or _CACHE[key][0] != state:
+            _CACHE[key] = (state, cls(spark, data_dir))
+        return _CACHE[key][1]
 
     @staticmethod
     def clear() -> None:

@@ -39,9 +39,14 @@ PREMIUM = "premium"
 BUDGET = "budget"
 
 
+def text_schema(columns: list[str]) -> T.StructType:
+    """A schema of string columns."""
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
 def bronze_schema(feed: str) -> T.StructType:
     """All-string schema of one bronze feed, in its fixed column order."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[feed]])
+    return text_schema(FEED_COLUMNS[feed])
 
 
 def feed_table_schema(feed: str) -> T.StructType:

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lookalike.schemas import FEEDS
+from lookalike.schemas import DELIVERIES, FEED_COLUMNS, FEEDS
+from lookalike.sources.storage import read_bronze
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +36,29 @@ class Landing:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
         return cls(read_table(spark, folder, "deliveries"), {f: read_table(spark, folder, f) for f in FEEDS})
 
+    @classmethod
+    def from_bronze(cls, spark: SparkSession, folder: str) -> "Landing":
+        """The CSV files of one crawl, in one folder per feed; all their rows are current."""
+        feeds = {
+            f: read_bronze(spark, f"{folder.rstrip('/')}/{f}", f).select(F.lit(i).cast("long").alias("delivery_id"), *FEED_COLUMNS[f])
+            for i, f in enumerate(FEEDS)
+        }
+        now = spark.range(1).select(F.current_timestamp()).first()[0]
+        return cls(spark.createDataFrame([(i, f, f, now, None) for i, f in enumerate(FEEDS)], DELIVERIES), feeds)
+
+    def before(self, delivery_id: int) -> "Landing":
+        """The landing area as it was before a delivery arrived."""
+        return Landing(self.deliveries.filter(F.col("delivery_id") < delivery_id), self.feeds)
+
+    def recovered(self) -> "Landing":
+        """The landing area with every path at its newest content that has rows.
+
+        Newest means scraped last, then arrived last. A path with only empty files is left out.
+        """
+        filled = self.deliveries.join(rows_per_delivery(self).select("feed", "delivery_id"), ["feed", "delivery_id"], "left_semi")
+        chosen = filled.groupBy("file_name").agg(F.max(F.struct("delivered_at", "delivery_id")).alias("newest"))
+        return Landing(self.deliveries.join(chosen.select("newest.delivery_id"), "delivery_id", "left_semi"), self.feeds)
+
     def feed(self, name: str) -> DataFrame:
         return self.feeds[name]
 

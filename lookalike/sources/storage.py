@@ -5,21 +5,25 @@ line breaks are quoted and quotes are doubled. ``multiLine`` is needed for line
 breaks inside fields; it makes each file one split, so parallelism comes from
 the number of files.
 
-The serving table is published in versions: each publish writes a new version
-folder, and a version counts only once Spark's commit marker ``_SUCCESS`` is in
-it. Readers take the newest committed version, so a failed publish never shows
-a mix of old and new items, and no item of an earlier run is served afterwards.
+The serving table is stored in versions. A publish writes a new version folder, checks
+it if asked to, and only then puts the marker ``_SERVED`` into it. Readers take the newest
+version with that marker, so neither a failed write nor a failed check ever changes what
+is served, and no item of an earlier run is served afterwards. Older versions are left to
+the store's own retention rules.
 """
 
 from __future__ import annotations
 
+import csv
 import time
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookalike.schemas import FEED_COLUMNS, FEED_SEPARATORS, GOLD, SERVING, SILVER
+from lookalike.schemas import FEED_COLUMNS, FEED_SEPARATORS, GOLD, SERVING, SILVER, text_schema
 
 # Blanks around a value are part of it, in both directions.
 CSV_OPTIONS = {
@@ -32,6 +36,9 @@ CSV_OPTIONS = {
 }
 
 
+SERVED_MARKER = "_SERVED"
+
+
 class MissingInputError(FileNotFoundError):
     """A layer that must exist has no data file."""
 
@@ -42,6 +49,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def modification_times(spark: SparkSession, paths: list[str]) -> tuple[int, ...]:
+    """When each file or folder last changed."""
+    return tuple(fs.getFileStatus(jpath).getModificationTime() for fs, jpath in (_hadoop_fs(spark, path) for path in paths))
+
+
 def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Names of the data files directly in ``folder`` ending with ``suffix``."""
     fs, jpath = _hadoop_fs(spark, folder)
@@ -50,26 +62,60 @@ def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.getPath().getName().endswith(suffix)]
 
 
+def _files_by_header(spark: SparkSession, path: str, separator: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path`` by the column names of their first line; files without content are left out.
+
+    Like the listing itself, this reads one small piece of every file.
+    """
+    fs, jpath = _hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    found = defaultdict(list)
+    files = fs.listFiles(jpath, True) if fs.exists(jpath) else None
+    while files is not None and files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith(("_", ".")):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        if line:
+            # A byte-order mark before the first name is not part of it.
+            found[tuple(next(csv.reader([line.removeprefix("\ufeff")], delimiter=separator)))].append(file.toString())
+    return found
+
+
 def read_bronze(spark: SparkSession, path: str, feed: str, multi_line: bool = True) -> DataFrame:
     """Headed UTF-8 CSV of one feed as all-string columns, selected by header name.
 
-    The reader drops a byte-order mark, reads empty fields as null and keeps
-    quoted line breaks. Partition folders such as ``delivery_id=<n>`` become columns.
+    Every file is read by its own header, so files may order their columns differently or
+    have more of them. A byte-order mark is dropped, empty fields are null and quoted line
+    breaks stay. Partition folders such as ``delivery_id=<n>`` become columns. Fails if
+    there is no file, or one without a column of the feed.
     """
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("sep", FEED_SEPARATORS[feed])
-        .option("multiLine", str(multi_line).lower())
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    # A byte-order mark left on the first header name is not part of the name.
-    raw = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
-    missing = [c for c in FEED_COLUMNS[feed] if c not in raw.columns]
-    if missing:
-        raise ValueError(f"{feed} CSV lacks columns {missing}")
-    extra = [c for c in raw.columns if c not in FEED_COLUMNS[feed]]
-    return raw.select(*extra, *[F.col(c).cast("string") for c in FEED_COLUMNS[feed]])
+    layouts = _files_by_header(spark, path, FEED_SEPARATORS[feed])
+    if not layouts:
+        raise MissingInputError(f"no {feed} file under {path}")
+    parts = []
+    for header, files in sorted(layouts.items()):
+        missing = [c for c in FEED_COLUMNS[feed] if c not in header]
+        if missing:
+            raise ValueError(f"{feed} CSV lacks columns {missing}: {files[0]}")
+        raw = (
+            spark.read.options(**CSV_OPTIONS)
+            .option("sep", FEED_SEPARATORS[feed])
+            .option("multiLine", str(multi_line).lower())
+            .option("basePath", path)
+            .schema(text_schema(list(header)))
+            .csv(files)
+        )
+        folders = [c for c in raw.columns if c not in header]
+        parts.append(raw.select(*folders, *FEED_COLUMNS[feed]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def write_bronze(df: DataFrame, path: str, feed: str, partition_by: list[str] | None = None) -> None:
@@ -148,21 +194,30 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SERVED_MARKER)):
             out.append(name)
     return sorted(out)
 
 
-def publish_serving(items: DataFrame, path: str) -> str:
-    """Write ``items`` as a new committed version of the serving table; returns its folder."""
+def publish_serving(items: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> str:
+    """Store ``items`` as a new version of the serving table and serve it; returns its folder.
+
+    ``check`` gets the stored version before it is served. If it raises, the earlier
+    version stays in service.
+    """
+    spark = items.sparkSession
     version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{path.rstrip('/')}/{version}"
     items.select(*SERVING.fieldNames()).write.mode("errorifexists").parquet(folder)
+    if check:
+        check(spark.read.schema(SERVING).parquet(folder))
+    fs, marker = _hadoop_fs(spark, f"{folder}/{SERVED_MARKER}")
+    fs.create(marker).close()
     return folder
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of the serving table, all of its items."""
+    """The newest served version of the serving table, all of its items."""
     versions = _versions(spark, path)
     if not versions:
         raise MissingInputError(f"no published serving table under {path}")
