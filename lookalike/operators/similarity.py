@@ -13,6 +13,11 @@ pair sums then finish locally and a hot ingredient causes no skew. Otherwise
 both sides are shuffled on ``(ingredient, salt)``, where hot ingredients are
 split over several salts of the budget side and the premium rows are replicated
 to each. Top-k is a window with a partial group limit before its shuffle.
+
+The search for the best matches does not score every pair. A few promising pairs per
+premium product give a score that its k-th best match reaches at least. A pair can then
+only be among the best if it shares an ingredient without which its score would stay
+below that; all others are ruled out unseen. No match is lost.
 """
 
 from __future__ import annotations
@@ -22,9 +27,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookalike.config import checkpoint_dir
 from lookalike.operators.ordering import number_rows
 from lookalike.schemas import BUDGET, PREMIUM
+from lookalike.sources.storage import stored
 
 MISSING_POSITION = 999
 NORM_EPSILON = 1e-10
@@ -32,6 +37,12 @@ DEFAULT_K = 3
 DEFAULT_CEILING = 0.9999
 TIE_DECIMALS = 9
 SCORE_DECIMALS = 4
+# The first look at a premium product takes the ingredients without which a score stays below this.
+FIRST_LOOK = 0.6
+# Promising pairs that are scored in full for each of the k ranks.
+SEEDS = 8
+# Budget products per block in the search for zero-score candidates.
+FILL_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -224,53 +235,102 @@ def fill_zero_matches(ranked: DataFrame, pairs: DataFrame, numbers: DataFrame, k
     """Ranks m+1..k for premium products with m < k eligible positive matches.
 
     Candidates are budget products of another brand with no scored pair with the
-    premium product, in budget url, then name, order. Let M be the most
-    other-brand scored pairs of any such premium product. For any premium
-    brand, its first ``k + M`` candidates lie within the first ``k + M``
-    products of each budget brand, and then within the first ``2 (k + M)`` of
-    those: that bounded pool is all that is needed, and it is exact.
+    premium product, in budget url, then name, order. ``pairs`` must hold every scored
+    pair of these premium products with another brand.
+
+    Budget numbers are cut into blocks. Counts per block show which blocks are taken
+    completely; the first k others hold all the candidates that are needed, so no task
+    lists more than one block for a premium product.
     """
-    premium = numbers.filter(F.col("source") == PREMIUM).select(
-        F.col("product_no").alias("premium_no"), F.col("brand_no").alias("premium_brand_no")
+    budget = numbers.filter(F.col("source") == BUDGET)
+    first, count = budget.agg(F.min("product_no"), F.count("*")).first()
+    budget = budget.select(
+        F.col("brand_no").alias("premium_brand_no"),
+        F.col("product_no").alias("budget_no"),
+        F.floor((F.col("product_no") - (first or 0)) / FILL_BLOCK).alias("block"),
     )
-    have = ranked.groupBy("premium_no").agg(F.count("*").cast("int").alias("m"))
-    short = premium.join(have, "premium_no", "left").withColumn("m", F.coalesce("m", F.lit(0))).filter(F.col("m") < k)
-    scored = (
-        pairs.filter(~F.col("same_brand"))
-        .join(short.select("premium_no"), "premium_no", "left_semi")
-        .groupBy("premium_no")
-        .agg(F.collect_list("budget_no").alias("scored"))
-    )
-    short = short.join(scored, "premium_no", "left").withColumn(
-        "scored", F.coalesce("scored", F.array().cast("array<int>"))
-    ).persist()
-    bound = short.agg(F.max(F.size("scored")).alias("b")).collect()[0]["b"]
-    if bound is None:
-        short.unpersist()
-        return ranked.sparkSession.createDataFrame([], "premium_no int, budget_no int, rank int")
-    depth = k + int(bound)
-    budget = numbers.filter(F.col("source") == BUDGET).select(
-        F.col("product_no").alias("budget_no"), F.col("brand_no").alias("budget_brand_no")
+    have = ranked.groupBy("premium_no").agg(F.count("*").alias("m"))
+    short = numbers.filter(F.col("source") == PREMIUM).select(
+        F.col("product_no").alias("premium_no"), F.col("brand_no").alias("premium_brand_no")
     )
-    per_brand = Window.partitionBy("budget_brand_no").orderBy("budget_no")
-    capped = budget.withColumn("r", F.row_number().over(per_brand)).filter(F.col("r") <= depth).drop("r")
-    pool = capped.orderBy("budget_no").limit(2 * depth)
-    pool_row = pool.agg(F.array_sort(F.collect_list(F.struct("budget_no", "budget_brand_no"))).alias("pool"))
-    picked = F.slice(
-        F.filter(
-            "pool",
-            lambda x: (x["budget_brand_no"] != F.col("premium_brand_no")) & ~F.array_contains(F.col("scored"), x["budget_no"]),
-        ),
-        1,
-        F.lit(k) - F.col("m"),
+    short = short.join(have, "premium_no", "left").withColumn("m", F.coalesce("m", F.lit(0))).filter(F.col("m") < k)
+    short = stored(short, "unfilled")
+
+    scored = pairs.filter(~F.col("same_brand")).join(short, "premium_no", "left_semi")
+    scored = scored.select("premium_no", "budget_no", F.floor((F.col("budget_no") - (first or 0)) / FILL_BLOCK).alias("block"))
+    own_brand = budget.groupBy("premium_brand_no", "block").agg(F.count("*").alias("n")).join(short, "premium_brand_no")
+    taken = scored.groupBy("premium_no", "block").agg(F.count("*").alias("n")).unionByName(own_brand.select("premium_no", "block", "n"))
+    taken = stored(taken.groupBy("premium_no", "block").agg(F.sum("n").alias("n")), "taken")
+    in_order = Window.partitionBy("premium_no").orderBy("block")
+    untouched = taken.withColumn("before", F.row_number().over(in_order) - 1).groupBy("premium_no")
+    untouched = untouched.agg(F.count_if(F.col("before") == F.col("block")).alias("block"))
+    untouched = short.select("premium_no").join(untouched, "premium_no", "left").select("premium_no", F.coalesce("block", F.lit(0)).alias("block"))
+    size = F.least(F.lit(FILL_BLOCK), F.lit(count) - F.col("block") * FILL_BLOCK)
+    open_blocks = taken.filter(F.col("n") < size).select("premium_no", "block").unionByName(untouched.filter(size > 0))
+    chosen = open_blocks.withColumn("place", F.row_number().over(in_order)).filter(F.col("place") <= k).drop("place")
+    chosen = stored(chosen.join(short, "premium_no"), "open-blocks")
+
+    keys = ["premium_no", "block"]
+    gone = scored.join(chosen, keys, "left_semi").unionByName(
+        chosen.join(budget, ["premium_brand_no", "block"]).select("premium_no", "budget_no", "block")
     )
-    # pool_row is one row holding at most 2 (k + M) candidates.
-    out = short.crossJoin(F.broadcast(pool_row)).select("premium_no", "m", F.posexplode(picked).alias("i", "c"))
-    return out.select(
-        "premium_no",
-        F.col("c.budget_no").alias("budget_no"),
-        (F.col("m") + F.col("i") + 1).cast("int").alias("rank"),
+    gone = gone.groupBy(*keys).agg(F.collect_list("budget_no").alias("gone"))
+    start = F.col("block") * FILL_BLOCK + F.lit(first or 0)
+    free = F.array_except(F.sequence(start.cast("int"), (start + size - 1).cast("int")), F.coalesce("gone", F.array().cast("array<int>")))
+    found = chosen.join(gone, keys, "left").select("premium_no", "m", F.explode(F.slice(free, 1, k)).alias("budget_no"))
+    place = F.row_number().over(Window.partitionBy("premium_no").orderBy("budget_no"))
+    return found.withColumn("rank", (F.col("m") + place).cast("int")).filter(F.col("rank") <= k).select("premium_no", "budget_no", "rank")
+
+
+def _strengths(keyed: DataFrame) -> DataFrame:
+    """Premium vectors with ``left``: the most that an ingredient and all weaker ones can add to any score.
+
+    An ingredient adds at most its weight times its largest budget weight, and several
+    together at most the length of their part of the vector.
+    """
+    peaks = keyed.filter(F.col("source") == BUDGET).groupBy("ingredient").agg(F.max("unit_weight").alias("peak"))
+    most = F.col("unit_weight") * F.col("peak")
+    weaker = Window.partitionBy("product_no").orderBy(most, "ingredient").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.least(F.sum(most).over(weaker), F.sqrt(F.sum(F.col("unit_weight") * F.col("unit_weight")).over(weaker)))
+    return keyed.filter(F.col("source") == PREMIUM).join(peaks, "ingredient").withColumn("left", left)
+
+
+def add_rest(partial: DataFrame, premium_rest: DataFrame, budget: DataFrame) -> DataFrame:
+    """Complete the scores of ``partial`` by the premium ingredients that they leave out."""
+    p = premium_rest.select(F.col("product_no").alias("premium_no"), "ingredient", F.col("unit_weight").alias("premium_weight"))
+    b = budget.select(F.col("product_no").alias("budget_no"), "ingredient", F.col("unit_weight").alias("budget_weight"))
+    rest = partial.join(p, "premium_no").join(b, ["budget_no", "ingredient"])
+    rest = rest.select("premium_no", "budget_no", (F.col("premium_weight") * F.col("budget_weight")).alias("score"), "same_brand")
+    parts = partial.select("premium_no", "budget_no", "score", "same_brand").unionByName(rest)
+    return parts.groupBy("premium_no", "budget_no").agg(F.sum("score").alias("score"), F.first("same_brand").alias("same_brand"))
+
+
+def contending_pairs(keyed: DataFrame, k: int = DEFAULT_K, ceiling: float = DEFAULT_CEILING, plan: JoinPlan = JoinPlan()) -> DataFrame:
+    """Scored pairs of different brands, without those that can't be among a premium product's k best.
+
+    For a premium product with fewer than k matches below the ceiling, these are all pairs
+    that share a weighted ingredient. Columns as in :func:`score_pairs`.
+    """
+    premium, budget = stored(_strengths(keyed), "strengths"), keyed.filter(F.col("source") == BUDGET)
+    # Ranks compare rounded scores, so a pair must stay below by more than the rounding.
+    margin = 10.0 ** (1 - TIE_DECIMALS)
+    leads = F.col("left") > FIRST_LOOK
+    first_look = premium.filter(leads).select(keyed.columns).unionByName(budget)
+    promising = Window.partitionBy("premium_no").orderBy(F.col("score").desc(), "budget_no")
+    seeds = score_pairs(first_look, plan, other_brand_only=True).withColumn("place", F.row_number().over(promising))
+    seeds = add_rest(stored(seeds.filter(F.col("place") <= SEEDS * k), "seeds"), premium.filter(~leads), budget)
+    reached = top_k_matches(seeds.filter(F.col("score") < ceiling - margin), k).filter(F.col("rank") == k)
+    reached = reached.select(F.col("premium_no").alias("product_no"), (F.col("score") - margin).alias("floor"))
+    premium = premium.join(reached, "product_no", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
+    premium, leads = stored(premium, "floors"), F.col("left") >= F.col("floor")
+
+    leading = premium.filter(leads).select(keyed.columns).unionByName(budget)
+    rest = premium.groupBy(F.col("product_no").alias("premium_no")).agg(
+        F.first("floor").alias("floor"), F.coalesce(F.max(F.when(~leads, F.col("left"))), F.lit(0.0)).alias("rest")
     )
+    partial = score_pairs(leading, plan, other_brand_only=True).join(rest, "premium_no")
+    partial = stored(partial.filter(F.col("score") + F.col("rest") >= F.col("floor")), "contenders")
+    return add_rest(partial, premium.filter(~leads), budget)
 
 
 def unit_vectors(silver: DataFrame) -> DataFrame:
@@ -288,20 +348,17 @@ def rank_matches(
 ) -> DataFrame:
     """``premium_no, budget_no, score, rank`` for the k best candidates of every premium product.
 
-    The compact pair table is computed once and kept for the ranking and the
-    zero-score fill; the small ranked result is checkpointed before it is released.
+    The contending pairs are computed once, for the ranking and the zero-score fill.
     """
-    pairs = score_pairs(keyed_vectors(unit, numbers), plan, other_brand_only=True).persist()
+    keyed = stored(keyed_vectors(unit, numbers), "vectors")
+    pairs = stored(contending_pairs(keyed, k, ceiling, plan), "pairs")
     ranked = top_k_matches(exclude_trivial_matches(pairs, ceiling), k).select("premium_no", "budget_no", "score", "rank")
     if fill:
         zero = fill_zero_matches(ranked, pairs, numbers, k).select(
             "premium_no", "budget_no", F.lit(0.0).alias("score"), "rank"
         )
         ranked = ranked.unionByName(zero)
-    checkpoint_dir(unit.sparkSession)
-    result = ranked.checkpoint(eager=True)
-    pairs.unpersist()
-    return result
+    return stored(ranked, "ranked")
 
 
 def with_product_columns(df: DataFrame, numbers: DataFrame, dimension: DataFrame, sides=("premium", "budget")) -> DataFrame:
@@ -362,73 +419,16 @@ def match_explanations(gold: DataFrame, unit: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_premium(keyed: DataFrame, slack: float) -> DataFrame:
-    """Premium vectors with ``left``: the most that an ingredient and all weaker ones can add to any score.
-
-    An ingredient adds at most its weight times its largest budget weight, and several
-    together at most the length of their part of the vector. ``leads`` marks the
-    ingredients without which a score could lose more than ``slack``.
-    """
-    peaks = keyed.filter(F.col("source") == BUDGET).groupBy("ingredient").agg(F.max("unit_weight").alias("peak"))
-    most = F.col("unit_weight") * F.col("peak")
-    weaker = Window.partitionBy("product_no").orderBy(most, "ingredient").rowsBetween(Window.unboundedPreceding, 0)
-    left = F.least(F.sum(most).over(weaker), F.sqrt(F.sum(F.col("unit_weight") * F.col("unit_weight")).over(weaker)))
-    premium = keyed.filter(F.col("source") == PREMIUM).join(peaks, "ingredient").withColumn("left", left)
-    return premium.withColumn("leads", F.col("left") > slack)
-
-
 def approx_top_matches(
     unit: DataFrame,
     numbers: DataFrame,
     dimension: DataFrame,
     k: int = DEFAULT_K,
     ceiling: float = DEFAULT_CEILING,
-    slack: float = 0.1,
     plan: JoinPlan = JoinPlan(),
 ) -> DataFrame:
-    """Top-k with exact scores, for catalogs too large to score every pair.
-
-    Pairs are first scored over each premium product's leading ingredients only. What the
-    others can add is at most ``slack``, so the k-th best of these partial scores rules out
-    every pair that stays below it even with that addition. All other pairs are scored
-    over all their shared ingredients. Where a pair without any leading ingredient cannot
-    be ruled out, the premium product is compared with the whole budget catalog. No match
-    is lost; ``slack`` only shifts work between the steps. Zero-score fill is not part of this search.
-    """
-    checkpoint_dir(unit.sparkSession)
-    keyed = keyed_vectors(unit, numbers).persist()
-    premium = _bounded_premium(keyed, slack).persist()
-    budget = keyed.filter(F.col("source") == BUDGET)
-    rest = premium.groupBy("product_no").agg(F.coalesce(F.max(F.when(~F.col("leads"), F.col("left"))), F.lit(0.0)).alias("rest"))
-    rest = rest.withColumnRenamed("product_no", "premium_no")
-    leading = premium.filter("leads").select(keyed.columns).unionByName(budget)
-    partial = score_pairs(leading, plan, other_brand_only=True).join(rest, "premium_no").persist()
-
-    # Ranks compare rounded scores, so a pair must stay below by more than the rounding.
-    margin = 10.0 ** (1 - TIE_DECIMALS)
-    certain = partial.filter(F.col("score") + F.col("rest") < ceiling - margin)
-    floor = top_k_matches(certain, k).filter(F.col("rank") == k).select("premium_no", (F.col("score") - margin).alias("floor"))
-    floor = rest.join(floor, "premium_no", "left").select("premium_no", "rest", F.coalesce("floor", F.lit(0.0)).alias("floor"))
-    whole = floor.filter((F.col("rest") > 0) & (F.col("rest") >= F.col("floor"))).select(F.col("premium_no").alias("product_no"))
-    open_pairs = (
-        partial.drop("rest")
-        .join(floor.filter((F.col("rest") == 0) | (F.col("rest") < F.col("floor"))), "premium_no")
-        .filter(F.col("score") + F.col("rest") >= F.col("floor"))
-        .select("premium_no", "budget_no", "same_brand")
-    )
-    p = _side(keyed, PREMIUM, "premium").select("premium_no", "ingredient", "premium_weight")
-    b = _side(keyed, BUDGET, "budget").select("budget_no", "ingredient", "budget_weight")
-    exact = (
-        open_pairs.join(p, "premium_no")
-        .join(b, ["budget_no", "ingredient"])
-        .groupBy("premium_no", "budget_no", "same_brand")
-        .agg(F.sum(F.col("premium_weight") * F.col("budget_weight")).alias("score"))
-    )
-    others = premium.select(keyed.columns).join(whole, "product_no", "left_semi").unionByName(budget)
-    exact = exact.unionByName(score_pairs(others, plan, other_brand_only=True))
-    ranked = top_k_matches(exclude_trivial_matches(exact, ceiling), k).checkpoint(eager=True)
-    for kept in (partial, premium, keyed):
-        kept.unpersist()
+    """The k best positive matches with exact scores, for catalogs where zero-score fill is of no use."""
+    ranked = rank_matches(unit, numbers, k, ceiling, plan, fill=False)
     return with_product_columns(ranked, numbers, dimension).select(
         "premium_id", "premium_url", "budget_id", "budget_url",
         F.round("score", SCORE_DECIMALS).alias("cosine_similarity"), F.col("rank").cast("int").alias("rank"),

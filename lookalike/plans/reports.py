@@ -275,7 +275,7 @@ def exclude_trivial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
-    pairs = similarity.score_pairs(ws.keyed, other_brand_only=True)
+    pairs = similarity.contending_pairs(storage.stored(ws.keyed, "vectors"))
     ranked = similarity.top_k_matches(similarity.exclude_trivial_matches(pairs))
     return similarity.with_product_columns(ranked, ws.numbers, ws.dimension).select(
         "premium_id", "premium_url", "budget_id", "budget_url", "budget_product_name", "score", "rank"
@@ -284,7 +284,7 @@ def top_k_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_zero_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
-    pairs = similarity.score_pairs(ws.keyed, other_brand_only=True).persist()
+    pairs = storage.stored(similarity.contending_pairs(storage.stored(ws.keyed, "vectors")), "pairs")
     ranked = similarity.top_k_matches(similarity.exclude_trivial_matches(pairs))
     filled = similarity.fill_zero_matches(ranked, pairs, ws.numbers)
     return similarity.with_product_columns(filled, ws.numbers, ws.dimension).select(

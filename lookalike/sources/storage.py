@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lookalike.config import scratch_path
 from lookalike.schemas import FEED_COLUMNS, FEED_SEPARATORS, GOLD, SERVING, SILVER, text_schema
 
 # Blanks around a value are part of it, in both directions.
@@ -49,6 +50,16 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared scratch folder and read it back.
+
+    Later steps start from files that outlive a lost executor, however often they use them.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def modification_times(spark: SparkSession, paths: list[str]) -> tuple[int, ...]:
     """When each file or folder last changed."""
     return tuple(fs.getFileStatus(jpath).getModificationTime() for fs, jpath in (_hadoop_fs(spark, path) for path in paths))
