@@ -224,3 +224,15 @@ def brand_pair_summary(gold: DataFrame) -> DataFrame:
         F.avg("cosine_similarity").alias("avg_similarity"),
         F.avg(gap).alias("avg_price_gap"),
     )
+
+
+def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Recommended pairs that were added, dropped or moved to another rank between two gold tables.
+
+    A pair is told by its two urls and counts with its best rank, so repeated products count once.
+    """
+    pair = ["premium_url", "budget_url"]
+    ranks = [gold.groupBy(*pair).agg(F.min("rank").alias(name)) for gold, name in ((old, "old_rank"), (new, "new_rank"))]
+    change = F.when(F.col("old_rank").isNull(), "added").when(F.col("new_rank").isNull(), "dropped").otherwise("moved")
+    both = ranks[0].join(ranks[1], pair, "full_outer").filter(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+    return both.select(*pair, "old_rank", "new_rank", change.alias("change"))

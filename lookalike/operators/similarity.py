@@ -282,7 +282,7 @@ def fill_zero_matches(ranked: DataFrame, pairs: DataFrame, numbers: DataFrame, k
     return found.withColumn("rank", (F.col("m") + place).cast("int")).filter(F.col("rank") <= k).select("premium_no", "budget_no", "rank")
 
 
-def _strengths(keyed: DataFrame) -> DataFrame:
+def strengths(keyed: DataFrame) -> DataFrame:
     """Premium vectors with ``left``: the most that an ingredient and all weaker ones can add to any score.
 
     An ingredient adds at most its weight times its largest budget weight, and several
@@ -311,7 +311,7 @@ def contending_pairs(keyed: DataFrame, k: int = DEFAULT_K, ceiling: float = DEFA
     For a premium product with fewer than k matches below the ceiling, these are all pairs
     that share a weighted ingredient. Columns as in :func:`score_pairs`.
     """
-    premium, budget = stored(_strengths(keyed), "strengths"), keyed.filter(F.col("source") == BUDGET)
+    premium, budget = stored(strengths(keyed), "strengths"), keyed.filter(F.col("source") == BUDGET)
     # Ranks compare rounded scores, so a pair must stay below by more than the rounding.
     margin = 10.0 ** (1 - TIE_DECIMALS)
     leads = F.col("left") > FIRST_LOOK

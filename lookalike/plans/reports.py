@@ -15,7 +15,7 @@ from lookalike import config
 from lookalike.functions import ingredients as ING
 from lookalike.functions.prices import parse_price
 from lookalike.functions.text import blank_to_null, flatten_text, strip_unicode
-from lookalike.operators import catalog, extract, quality, serving, similarity
+from lookalike.operators import catalog, extract, formulas, pricing, quality, serving, similarity
 from lookalike.operators.ordering import number_rows
 from lookalike.plans import jobs
 from lookalike.plans.workspace import Workspace
@@ -97,6 +97,19 @@ def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def parse_base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.base_prices(_ws(spark, data_dir).landing)
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_history(_ws(spark, data_dir).landing)
+
+
+def price_per_volume_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return pricing.price_per_volume_savings(ws.gold, ws.landing)
+
+
 def flatten_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = _ws(spark, data_dir).landing.feed("premium_detail")
     return detail.select(
@@ -312,6 +325,24 @@ def match_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.match_explanations(ws.gold, ws.unit)
 
 
+def match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest delivery changed in the recommendations."""
+    ws = _ws(spark, data_dir)
+    latest = ws.landing.deliveries.agg(F.max("delivery_id")).first()[0]
+    earlier = catalog.build_silver(ws.landing.before(latest or 0))
+    old = similarity.find_dupes(storage.stored(earlier, "earlier-silver"))
+    return serving.match_changes(old, ws.gold)
+
+
+def same_formula_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return formulas.same_formula_groups(ws.unit, ws.numbers, ws.dimension)
+
+
+def ingredient_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return formulas.ingredient_cooccurrence(_ws(spark, data_dir).silver)
+
+
 def gold_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = config.scratch_path(spark, "gold")
     storage.write_gold(_ws(spark, data_dir).gold, path)
