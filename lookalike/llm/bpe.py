@@ -169,6 +169,11 @@ def _word_block(block: int, doc_ids: list[int | None], gathered: list[tx.Pieces]
     codes = np.concatenate([chunk.indices.to_numpy(zero_copy_only=False) for chunk in coded.chunks])
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in gathered]))])
     words = coded.chunk(coded.num_chunks - 1).dictionary.to_pylist()
+    # Frequent words get small numbers, which pack better.
+    falling = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+    number = np.empty(len(falling), dtype=np.int64)
+    number[falling] = np.arange(len(falling))
+    codes, words = number[codes], [words[i] for i in falling]
     part = np.array([zlib.crc32(word) for word in words], dtype=np.int64) % parts
     order = np.argsort(part, kind="stable")
     packed = []
