@@ -305,16 +305,19 @@ def add_rest(partial: DataFrame, premium_rest: DataFrame, budget: DataFrame) ->
     return parts.groupBy("premium_no", "budget_no").agg(F.sum("score").alias("score"), F.first("same_brand").alias("same_brand"))
 
 
-def contending_pairs(keyed: DataFrame, k: int = DEFAULT_K, ceiling: float = DEFAULT_CEILING, plan: JoinPlan = JoinPlan()) -> DataFrame:
+def contending_pairs(
+    keyed: DataFrame, k: int = DEFAULT_K, ceiling: float = DEFAULT_CEILING, plan: JoinPlan = JoinPlan(), slack: float = FIRST_LOOK
+) -> DataFrame:
     """Scored pairs of different brands, without those that can't be among a premium product's k best.
 
     For a premium product with fewer than k matches below the ceiling, these are all pairs
-    that share a weighted ingredient. Columns as in :func:`score_pairs`.
+    that share a weighted ingredient. Columns as in :func:`score_pairs`. ``slack`` is the
+    most that the ingredients left out of the first look can add; it only shifts work.
     """
     premium, budget = stored(strengths(keyed), "strengths"), keyed.filter(F.col("source") == BUDGET)
     # Ranks compare rounded scores, so a pair must stay below by more than the rounding.
     margin = 10.0 ** (1 - TIE_DECIMALS)
-    leads = F.col("left") > FIRST_LOOK
+    leads = F.col("left") > slack
     first_look = premium.filter(leads).select(keyed.columns).unionByName(budget)
     promising = Window.partitionBy("premium_no").orderBy(F.col("score").desc(), "budget_no")
     seeds = score_pairs(first_look, plan, other_brand_only=True).withColumn("place", F.row_number().over(promising))
@@ -345,13 +348,14 @@ def rank_matches(
     ceiling: float = DEFAULT_CEILING,
     plan: JoinPlan = JoinPlan(),
     fill: bool = True,
+    slack: float = FIRST_LOOK,
 ) -> DataFrame:
     """``premium_no, budget_no, score, rank`` for the k best candidates of every premium product.
 
     The contending pairs are computed once, for the ranking and the zero-score fill.
     """
     keyed = stored(keyed_vectors(unit, numbers), "vectors")
-    pairs = stored(contending_pairs(keyed, k, ceiling, plan), "pairs")
+    pairs = stored(contending_pairs(keyed, k, ceiling, plan, slack), "pairs")
     ranked = top_k_matches(exclude_trivial_matches(pairs, ceiling), k).select("premium_no", "budget_no", "score", "rank")
     if fill:
         zero = fill_zero_matches(ranked, pairs, numbers, k).select(
@@ -425,10 +429,11 @@ def approx_top_matches(
     dimension: DataFrame,
     k: int = DEFAULT_K,
     ceiling: float = DEFAULT_CEILING,
+    slack: float = FIRST_LOOK,
     plan: JoinPlan = JoinPlan(),
 ) -> DataFrame:
     """The k best positive matches with exact scores, for catalogs where zero-score fill is of no use."""
-    ranked = rank_matches(unit, numbers, k, ceiling, plan, fill=False)
+    ranked = rank_matches(unit, numbers, k, ceiling, plan, fill=False, slack=slack)
     return with_product_columns(ranked, numbers, dimension).select(
         "premium_id", "premium_url", "budget_id", "budget_url",
         F.round("score", SCORE_DECIMALS).alias("cosine_similarity"), F.col("rank").cast("int").alias("rank"),

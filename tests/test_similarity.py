@@ -136,7 +136,9 @@ def test_bounded_search_loses_no_match(spark, slack):
     unit = similarity.unit_vectors(spark.createDataFrame(rows, columns)).cache()
     dimension = similarity.product_dimension(unit)
     numbers = similarity.number_products(dimension)
-    exact = similarity.attach_product_metadata(similarity.rank_matches(unit, numbers, fill=False), numbers, dimension)
+    every_pair = similarity.score_pairs(similarity.keyed_vectors(unit, numbers), other_brand_only=True)
+    exact = similarity.top_k_matches(similarity.exclude_trivial_matches(every_pair))
+    exact = similarity.attach_product_metadata(exact, numbers, dimension)
     found = similarity.approx_top_matches(unit, numbers, dimension, slack=slack)
     wanted = ["premium_id", "budget_id", "cosine_similarity", "rank"]
     assert sorted(found.select(wanted).collect()) == sorted(exact.select(wanted).collect())
