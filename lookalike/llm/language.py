@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.llm import texts as tx
-from lookalike.llm.samples import bounded_sample, held_out
+from lookalike.llm.samples import held_out, share_hash, share_limit
 from lookalike.llm.tables import read_table
 
 SAMPLE_ROWS = 4000
-SAMPLE_TEXT_BYTES = 20_000
 LANDMARKS_PER_LANGUAGE = 40
 RIDGE = 1e-3
 SLICE_BYTES = 1 << 20  # the arrays of n-grams take some fifty times as much
@@ -36,6 +35,7 @@ for _base in (ord("A"), ord("a")):
     _SIGN[_base : _base + 26] = np.arange(3, 29)
 _SIGN[0x80:] = np.arange(29, 157)
 _SIGNS = 157
+_GRAMS = _SIGNS + _SIGNS**2 + _SIGNS**3
 
 
 def _grams(texts: tx.Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,6 +51,13 @@ def _grams(texts: tx.Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first += _SIGNS**n
 
 
+def gram_sets(texts: tx.Texts) -> list[np.ndarray]:
+    """The distinct n-grams of each text."""
+    found = np.unique(np.concatenate([owner.astype(np.int64) * _GRAMS + grams for grams, owner in _grams(texts)]))
+    owner, grams = np.divmod(found, _GRAMS)
+    return np.split(grams.astype(np.int32), np.searchsorted(owner, np.arange(1, len(texts))))
+
+
 @dataclass
 class LanguageModel:
     """Known n-grams and the matrices that turn their presence into one score per language."""
@@ -74,27 +81,27 @@ class LanguageModel:
         return np.clip(self.similarities(texts) @ self.weights + self.offset, 0, 1)
 
 
-def fit_language_model(texts: list[str], labels: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on labelled texts. The first ``landmarks`` texts of each language are its landmarks."""
+def fit_language_model(grams: list[np.ndarray], labels: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
+    """Fit on the n-gram sets of labelled texts. The first ``landmarks`` texts of each language are its landmarks."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros(0, dtype=np.int32), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
     target = np.array([[label == language for language in languages] for label in labels], dtype=np.float64)
     chosen = np.concatenate([np.flatnonzero(column)[:landmarks] for column in target.T])
-    marks = tx.from_column(pa.array([texts[i] for i in chosen], pa.string()))
-    found = np.unique(np.concatenate([grams for grams, _ in _grams(marks)]))
-    feature = np.full(_SIGNS + _SIGNS**2 + _SIGNS**3, len(found), dtype=np.int32)
+    found = np.unique(np.concatenate([grams[i] for i in chosen]))
+    feature = np.full(_GRAMS, len(found), dtype=np.int32)
     feature[found] = np.arange(len(found))
-    model = LanguageModel(languages, feature, np.eye(len(found), dtype=np.float32)[:0], np.zeros(0), np.zeros(0))
-    present = np.zeros((len(marks), len(found) + 1), dtype=np.float32)
-    for grams, owner in _grams(marks):
-        present[owner, feature[grams]] = 1
-    model.landmarks = present[:, :-1] / np.maximum(np.sqrt(present[:, :-1].sum(axis=1, keepdims=True)), 1)
-    values, vectors = np.linalg.eigh((model.landmarks @ model.landmarks.T).astype(np.float64))
+    marks = np.zeros((len(chosen), len(found)), dtype=np.float32)
+    for mark, i in zip(marks, chosen, strict=True):
+        mark[feature[grams[i]]] = 1 / np.sqrt(max(len(grams[i]), 1))
+    model = LanguageModel(languages, feature, marks, np.zeros(0), np.zeros(0))
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     nystroem = vectors[:, kept] / np.sqrt(values[kept])
-    rows = [model.similarities(part) for _, part in tx.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), size=SLICE_BYTES)]
-    points = np.concatenate(rows).astype(np.float64) @ nystroem
+    by_gram = np.ascontiguousarray(marks.T)
+    known = [own[own < len(found)] for own in (feature[own] for own in grams)]
+    similar = np.stack([by_gram[own].sum(axis=0) / np.sqrt(max(len(own), 1)) for own in known])
+    points = similar.astype(np.float64) @ nystroem
     # Every language weighs the same, however many texts it has.
     weight = (target / target.sum(axis=0)).sum(axis=1, keepdims=True) / len(languages)
     mean, offset = (points * weight).sum(axis=0), (target * weight).sum(axis=0)
@@ -113,19 +120,40 @@ def _has_letter(texts: tx.Texts) -> np.ndarray:
     return found
 
 
+def labelled_grams(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[np.ndarray], list[str]]:
+    """N-gram sets and languages of about ``sample_rows`` different texts, the same number for each language.
+
+    A language with fewer texts gives all of them, and each may give as many as it needs
+    for its landmarks. The tasks reduce whole texts of any length to their n-grams.
+    """
+    known = labelled.where("lang is not null and octet_length(text) > 0").select("lang", "text", F.xxhash64("text").alias("key"))
+    totals = known.select("lang", "key").distinct().groupBy("lang").count().collect()
+    if not totals:
+        return [], []
+    share = max(LANDMARKS_PER_LANGUAGE, sample_rows // len(totals))
+    chosen = F.create_map(*(F.lit(value) for lang, total in totals for value in (lang, share_limit(share, total))))
+    sample = known.where(share_hash("key") < chosen[F.col("lang")]).distinct()
+
+    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in tx.slices(batch, size=SLICE_BYTES):
+                grams = pa.array([own.tobytes() for own in gram_sets(texts)], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("key"), rows.column("lang"), grams], ["key", "lang", "grams"])
+
+    found = sorted(map(tuple, sample.mapInArrow(reduce_texts, "key long, lang string, grams binary").collect()))
+    return [np.frombuffer(grams, dtype=np.int32) for *_, grams in found], [lang for _, lang, _ in found]
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) to ``docs``, from the whole ``text``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; the model learns from about
-    ``sample_rows`` of its different texts of up to 20,000 bytes, in an order that does
-    not depend on how they begin. Rows without a label or text teach nothing. A text that is null or has no letter gets ``und``
-    and score 0, as does every text if nothing was learned. Columns named
+    ``sample_rows`` of its different texts, shared equally among the languages. Rows
+    without a label or text teach nothing. A text that is null or has no letter gets
+    ``und`` and score 0, as does every text if nothing was learned. Columns named
     ``lang_pred`` or ``lang_score`` are replaced; all others are kept as they are.
     """
-    known = labelled.select("lang", "text", F.xxhash64("text").alias("key")).where("lang is not null and octet_length(text) between 1 and %d" % SAMPLE_TEXT_BYTES)
-    chosen = bounded_sample(known.select("lang", "key").distinct(), "key", sample_rows)
-    sample = sorted(map(tuple, known.join(F.broadcast(chosen), ["lang", "key"]).select("key", "lang", "text").distinct().collect()))
-    model = docs.sparkSession.sparkContext.broadcast(fit_language_model([t for *_, t in sample], [lang for _, lang, _ in sample]))
+    model = docs.sparkSession.sparkContext.broadcast(fit_language_model(*labelled_grams(labelled, sample_rows)))
     columns = [c for c in docs.columns if c.lower() not in ("lang_pred", "lang_score")]
     docs = docs.select(*(F.col(f"`{c}`") for c in columns))
 

@@ -13,6 +13,16 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def share_hash(key: str) -> Column:
+    """A hash of ``key`` to compare with :func:`share_limit`."""
+    return F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_GRAIN))
+
+
+def share_limit(size: int, total: int) -> int:
+    """The limit below which about ``size`` of ``total`` hashes lie; all of them if there are no more."""
+    return _GRAIN if total <= size else int(_GRAIN * size / total)
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows, chosen by a hash of ``key``; all rows if there are no more than that.
 
@@ -21,4 +31,4 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     total = rows.select(key).count()
     if total <= size:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_GRAIN)) < int(_GRAIN * size / total))
+    return rows.where(share_hash(key) < share_limit(size, total))

@@ -28,7 +28,6 @@ from lookalike.llm.samples import bounded_sample, held_out
 from lookalike.llm.tables import read_table, store
 
 SAMPLE_ROWS = 20_000
-MOST_WORDS = 2000
 MIN_EVIDENCE = 30.0
 WINDOW = 12
 STEPS = 400
@@ -181,10 +180,10 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         found = found if wanted is None else found.distinct()
         bad, good = F.sum("toxic"), F.sum(1 - F.col("toxic"))
         counted = found.groupBy("word").agg(_evidence(bad, good, share).alias("evidence"))
-        return counted.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(MOST_WORDS)
+        return counted.where(F.col("evidence") >= MIN_EVIDENCE)
 
     likely = {r.word for r in places(None).collect()}
-    chosen = [r.word for r in places(likely).collect()] if likely else []
+    chosen = sorted(r.word for r in places(likely).collect()) if likely else []
     if not chosen:
         return None
     number = {word: i + 1 for i, word in enumerate(chosen)}

@@ -67,7 +67,7 @@ def test_language_model_separates_held_out_texts():
 
     alphabets = {"aa": "abcde", "bb": "vwxyz", "cc": "éèàçd"}
     rows = [(text(i, letters), name) for name, letters in alphabets.items() for i in range(20)]
-    model = language.fit_language_model([t for t, _ in rows], [name for _, name in rows])
+    model = language.fit_language_model(language.gram_sets(texts_of([t for t, _ in rows])), [name for _, name in rows])
     scores = model.scores(texts_of([text(99, letters) for letters in alphabets.values()]))
     assert [model.languages[i] for i in scores.argmax(axis=1)] == list(alphabets)
 
@@ -230,11 +230,41 @@ def test_short_texts_teach_toxicity(spark):
     assert {row.doc_id: row.score >= toxicity.THRESHOLD for row in found.collect()} == {1: True, 2: False}
 
 
-def test_copies_of_a_text_are_one_language_sample(spark, monkeypatch):
-    learned = []
-    fit = language.fit_language_model
-    monkeypatch.setattr(language, "fit_language_model", lambda texts, labels: learned.extend(texts) or fit(texts, labels))
+def test_copies_of_a_text_are_one_language_sample(spark):
     texts = ["aaa first"] * 50 + [f"b{i:02} other words" for i in range(30)]
     docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
-    language.identify_languages(docs, docs)
-    assert sorted(learned) == sorted(set(texts)) and learned != sorted(learned)
+    grams, labels = language.labelled_grams(docs)
+    plain = [own.tobytes() for own in language.gram_sets(texts_of(sorted(set(texts))))]
+    found = [own.tobytes() for own in grams]
+    assert labels == ["en"] * 31 and sorted(found) == sorted(plain) and found != plain
+
+
+def test_rare_languages_and_long_texts_are_learned(spark):
+    pick = random.Random(5)
+
+    def text(letters, words):
+        return " ".join("".join(pick.choices(letters, k=4)) for _ in range(words))
+
+    rows = [(text("abcde", 20), "common") for _ in range(3000)] + [(text("vwxyz", 20), "rare") for _ in range(3)]
+    rows += [(text("klmno", 30_000), "long")] * 2
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = language.labelled_grams(docs, sample_rows=300)[1]
+    assert labels.count("rare") == 3 and labels.count("long") == 1 and 50 < labels.count("common") < 200
+    asked = spark.createDataFrame([(i, text(letters, 20)) for i, letters in enumerate(("abcde", "vwxyz", "klmno"))], "doc_id long, text string")
+    found = language.identify_languages(asked, docs, sample_rows=300).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == ["common", "rare", "long"]
+
+
+def test_similarity_is_the_share_of_common_n_grams():
+    def grams(value):
+        return {value[i : i + n] for n in (1, 2, 3) for i in range(len(value) - n + 1)}
+
+    pick = random.Random(6)
+    made = ["".join(pick.choices("abc ", k=pick.randint(1, 30))) for _ in range(40)]
+    model = language.fit_language_model(language.gram_sets(texts_of(made[:20])), ["x", "y"] * 10)
+    marks = made[:20:2] + made[1:20:2]
+    known = set().union(*map(grams, marks))
+    for value, found in zip(made, model.similarities(texts_of(made)), strict=True):
+        own = grams(value) & known
+        expected = [len(own & grams(mark)) / (max(len(own), 1) * len(grams(mark))) ** 0.5 for mark in marks]
+        assert found == pytest.approx(expected, abs=1e-5)
