@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lookalike.functions.ingredients import VOCABULARY, Vocabulary, canonical_tokens, cleaned_tokens, ingredient_list
 from lookalike.functions.prices import parse_price
 from lookalike.functions.text import blank_to_null, is_blank
+from lookalike.operators.components import connected_components
 from lookalike.schemas import BUDGET, PREMIUM
 from lookalike.sources.feeds import Landing
 
@@ -236,3 +237,22 @@ def vocabulary_impact(landing: Landing, extended: Vocabulary, existing: Vocabula
         return F.sum(F.when(F.array_contains(tokens, F.col("ingredient")), F.col("n_copies")).otherwise(0)).alias(f"products_{tokens}")
 
     return each.groupBy("source", "ingredient").agg(products("before"), products("after")).filter("products_before <> products_after")
+
+
+def product_master(tiles: DataFrame) -> DataFrame:
+    """One row per budget product: tiles that share a GTIN or a product url, directly or through other tiles.
+
+    More than one GTIN or url in a product points to wrong links between tiles. Tiles with neither
+    are left out. Repeated tiles are counted first, so they are linked and joined only once.
+    """
+    rows = tiles.select(blank_to_null("gtin").alias("gtin"), blank_to_null("product_url").alias("product_url"), "subcategory")
+    rows = rows.filter("gtin is not null or product_url is not null").groupBy("gtin", "product_url", "subcategory").agg(F.count("*").alias("n"))
+    by_gtin, by_url = F.concat(F.lit("gtin "), "gtin"), F.concat(F.lit("url "), "product_url")
+    components = connected_components(rows.select(by_gtin.alias("a"), by_url.alias("b")).filter("a is not null and b is not null"))
+    named = rows.withColumn("node", F.coalesce(by_gtin, by_url)).join(components, "node", "left")
+    products = named.groupBy(F.coalesce("component", "node").alias("product")).agg(
+        F.min("gtin").alias("gtin"), F.min("product_url").alias("product_url"), F.sum("n").alias("n_tiles"),
+        F.count_distinct("gtin").alias("n_gtins"), F.count_distinct("product_url").alias("n_urls"),
+        F.sort_array(F.collect_set("subcategory")).alias("subcategories"),
+    )
+    return products.drop("product")

@@ -1,13 +1,16 @@
-"""What formulas have in common: equal ones under several labels, and ingredients that go together."""
+"""Formulas compared: equal ones under several labels, ingredients that go together, and changes over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookalike.functions.ingredients import ingredient_list
+from lookalike.functions.text import blank_to_null
 from lookalike.operators import similarity
 from lookalike.operators.components import connected_components
 from lookalike.schemas import BUDGET, PREMIUM
+from lookalike.sources.feeds import Landing
 from lookalike.sources.storage import stored
 
 
@@ -74,3 +77,27 @@ def ingredient_cooccurrence(silver: DataFrame) -> DataFrame:
     shares = {f"{source}_share": F.try_divide(F.col(f"n_{source}").cast("double"), F.col(f"all_{source}")) for source in (PREMIUM, BUDGET)}
     found = found.withColumns(shares).withColumn("share_gap", F.col("premium_share") - F.col("budget_share"))
     return found.select("ingredient_a", "ingredient_b", *counts, *shares, "share_gap")
+
+
+def reformulations(landing: Landing) -> DataFrame:
+    """Ingredients that a product gained or lost between successive scrapes of its page, over all deliveries.
+
+    Scrapes are ordered by when they were made, so late files take their place. Pages without
+    ingredients are passed over, and several rows of one scrape are one formula.
+    """
+    seen = None
+    for feed, source in (("premium_detail", PREMIUM), ("budget_detail", BUDGET)):
+        times = landing.deliveries.filter(F.col("feed") == feed).select("delivery_id", "delivered_at")
+        rows = landing.feed(feed).select("delivery_id", F.lit(source).alias("source"), blank_to_null("url").alias("url"), "ingredients")
+        rows = rows.filter("url is not null and ingredients is not null").join(times, "delivery_id").drop("delivery_id").distinct()
+        seen = rows if seen is None else seen.unionByName(rows)
+    seen = seen.withColumn("tokens", ingredient_list("ingredients")).filter(F.size("tokens") > 0)
+    formulas = seen.groupBy("source", "url", "delivered_at").agg(F.array_distinct(F.flatten(F.collect_set("tokens"))).alias("now"))
+    in_time = Window.partitionBy("source", "url").orderBy("delivered_at")
+    pairs = formulas.withColumn("before", F.lag("now").over(in_time)).withColumn("previous_at", F.lag("delivered_at").over(in_time))
+    pairs = pairs.filter("previous_at is not null")
+    changes = [
+        pairs.select("source", "url", F.col("delivered_at").alias("changed_at"), "previous_at", F.explode(F.array_except(*sides)).alias("ingredient"), F.lit(change).alias("change"))
+        for change, sides in (("added", ("now", "before")), ("removed", ("before", "now")))
+    ]
+    return changes[0].unionByName(changes[1])

@@ -15,7 +15,7 @@ from lookalike import config
 from lookalike.functions import ingredients as ING
 from lookalike.functions.prices import parse_price
 from lookalike.functions.text import blank_to_null, flatten_text, strip_unicode
-from lookalike.operators import catalog, extract, formulas, pricing, quality, serving, similarity
+from lookalike.operators import availability, catalog, extract, formulas, pricing, quality, serving, similarity
 from lookalike.operators.ordering import number_rows
 from lookalike.plans import jobs
 from lookalike.plans.workspace import Workspace
@@ -110,6 +110,23 @@ def price_per_volume_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_per_volume_savings(ws.gold, ws.landing)
 
 
+def price_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_contradictions(_ws(spark, data_dir).landing)
+
+
+def saving_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return pricing.saving_history(ws.gold, pricing.price_history(ws.landing))
+
+
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.product_master(_ws(spark, data_dir).landing.current("budget_tiles"))
+
+
+def reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return formulas.reformulations(_ws(spark, data_dir).landing)
+
+
 def flatten_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = _ws(spark, data_dir).landing.feed("premium_detail")
     return detail.select(
@@ -325,6 +342,11 @@ def match_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.match_explanations(ws.gold, ws.unit)
 
 
+def replace_unavailable_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return availability.replace_unavailable_matches(ws.gold, ws.unit, ws.dimension, ws.landing.current("budget_tiles"))
+
+
 def match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest delivery changed in the recommendations."""
     ws = _ws(spark, data_dir)
