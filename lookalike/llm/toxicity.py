@@ -30,6 +30,7 @@ from lookalike.llm.tables import read_table, store
 SAMPLE_ROWS = 20_000
 MIN_EVIDENCE = 30.0
 WINDOW = 12
+WINDOWS_TOGETHER = 20_000
 STEPS = 400
 THRESHOLD = 0.5
 
@@ -200,16 +201,19 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
                     kept = whole[whole.any(axis=1)].tolist() + whole[:1].tolist()  # and how ordinary text goes
                     if last.any() or len(last) and not len(whole):
                         kept.append(last.tolist())
-                    yield pa.RecordBatch.from_pydict({"toxic": pa.array([label] * len(kept), pa.int32()), "codes": pa.array(kept, pa.list_(pa.int32()))})
-
-    found = sample.mapInArrow(windows, "toxic int, codes array<int>")
-    found = sorted(map(tuple, found.groupBy("toxic", "codes").agg(F.count("*").alias("n")).collect()))
-    by_length = []
-    for length in sorted({len(codes) for _, codes, _ in found}):
-        own = [row for row in found if len(row[1]) == length]
-        codes = np.array([codes for _, codes, _ in own], dtype=np.int64)
-        states = (codes > 0) & np.array([toxic for toxic, _, _ in own], dtype=bool)[:, None]
-        by_length.append((codes, states.astype(np.int64), np.array([n for *_, n in own], dtype=float)))
+                    packed = [np.array(codes, dtype=np.int32).tobytes() for codes in kept]
+                    yield pa.RecordBatch.from_pydict({"toxic": pa.array([label] * len(kept), pa.int32()), "codes": pa.array(packed, pa.binary())})
+
+    found = sample.mapInArrow(windows, "toxic int, codes binary").groupBy("toxic", "codes").agg(F.count("*").alias("n"))
+    found = found.withColumn("length", F.octet_length("codes") / 4).toArrow().sort_by([("length", "ascending"), ("toxic", "ascending"), ("codes", "ascending")])
+    lengths, by_length = found.column("length").to_numpy(), []
+    for length in np.unique(lengths).astype(int).tolist():
+        first, last = np.searchsorted(lengths, [length, length + 1])
+        for low in range(first, last, WINDOWS_TOGETHER):
+            own = found.slice(low, min(WINDOWS_TOGETHER, last - low))
+            codes = np.frombuffer(b"".join(own.column("codes").to_pylist()), dtype=np.int32).reshape(-1, length)
+            states = (codes > 0) & (own.column("toxic").to_numpy() > 0)[:, None]
+            by_length.append((codes, states.astype(np.int64), own.column("n").to_numpy().astype(float)))
     return fit_field(chosen, by_length)
 
 
