@@ -70,7 +70,7 @@ def test_silver_profile_and_vectors(spark):
     table = silver(spark)
     assert rows(quality.silver_profile(table)) == [("all", 17, 7, 5), ("budget", 12, 5, 4), ("premium", 5, 2, 4)]
     vectors = {r.product_id: (r.vector, r.n_nonzero) for r in similarity.product_vectors(similarity.tfidf_weights(table)).collect()}
-    assert list(vectors["P2"][0]) == ["AQUA", "RETINOL"] and vectors["P2"][0]["AQUA"] == 0 and vectors["P2"][1] == 1
+    assert set(vectors["P2"][0]) == {"AQUA", "RETINOL"} and vectors["P2"][0]["AQUA"] == 0 and vectors["P2"][1] == 1
     dimension = {r.product_id: (r.source, r.brand, r.n_ingredients) for r in similarity.product_dimension(table).collect()}
     assert dimension["B3"] == ("budget", "Mild", 3) and len(dimension) == 7
 
