@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lookalike.functions.ingredients import ingredient_list
 from lookalike.functions.text import blank_to_null
 from lookalike.operators import similarity
+from lookalike.operators.blocks import near_equal_blocks
 from lookalike.operators.components import connected_components
 from lookalike.schemas import BUDGET, PREMIUM
 from lookalike.sources.feeds import Landing
@@ -15,18 +16,8 @@ from lookalike.sources.storage import stored
 
 
 def near_equal_pairs(keyed: DataFrame, least: float = similarity.DEFAULT_CEILING) -> DataFrame:
-    """Premium and budget products of any brand whose score is ``least`` or more: ``premium_no``, ``budget_no``.
-
-    So close a pair shares the ingredients without which its score would stay below
-    ``least``, mostly just the heaviest one, and only pairs that do are made.
-    """
-    premium, budget = stored(similarity.strengths(keyed), "strengths"), keyed.filter(F.col("source") == BUDGET)
-    leads, margin = F.col("left") >= least - 1e-9, 1e-9
-    rest = premium.groupBy(F.col("product_no").alias("premium_no")).agg(F.coalesce(F.max(F.when(~leads, F.col("left"))), F.lit(0.0)).alias("rest"))
-    partial = similarity.score_pairs(premium.filter(leads).select(keyed.columns).unionByName(budget)).join(rest, "premium_no")
-    partial = stored(partial.filter(F.col("score") + F.col("rest") >= least - margin), "near-equal")
-    whole = similarity.add_rest(partial, premium.filter(~leads), budget)
-    return whole.filter(F.col("score") >= least).select("premium_no", "budget_no")
+    """Premium and budget products of any brand whose score is ``least`` or more: ``premium_no``, ``budget_no``."""
+    return near_equal_blocks(keyed, least).select("premium_no", "budget_no")
 
 
 def same_formula_groups(unit: DataFrame, numbers: DataFrame, dimension: DataFrame) -> DataFrame:
