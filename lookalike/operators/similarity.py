@@ -14,10 +14,9 @@ both sides are shuffled on ``(ingredient, salt)``, where hot ingredients are
 split over several salts of the budget side and the premium rows are replicated
 to each. Top-k is a window with a partial group limit before its shuffle.
 
-The search for the best matches does not score every pair. A few promising pairs per
-premium product give a score that its k-th best match reaches at least. A pair can then
-only be among the best if it shares an ingredient without which its score would stay
-below that; all others are ruled out unseen. No match is lost.
+The search for the best matches does not list every pair. Blocks of both catalogs meet in
+tasks that add up scores in arrays and return only the best pairs of each premium product,
+so what is shuffled grows with the products and not with their pairs. No match is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookalike.operators.blocks import BUDGET_PARTS, PREMIUM_BLOCK, search_blocks
 from lookalike.operators.ordering import number_rows
 from lookalike.schemas import BUDGET, PREMIUM
 from lookalike.sources.storage import stored
@@ -37,10 +37,8 @@ DEFAULT_K = 3
 DEFAULT_CEILING = 0.9999
 TIE_DECIMALS = 9
 SCORE_DECIMALS = 4
-# The first look at a premium product takes the ingredients without which a score stays below this.
+# The first look at a premium product leaves out ingredients that add at most this to a score.
 FIRST_LOOK = 0.6
-# Promising pairs that are scored in full for each of the k ranks.
-SEEDS = 8
 # Budget products per block in the search for zero-score candidates.
 FILL_BLOCK = 4096
 
@@ -59,6 +57,9 @@ class JoinPlan:
     max_salts: int = 4096
     # "auto", "broadcast" or "salted".
     strategy: str = "auto"
+    # Search for the best matches: most premium products of a task, and parts of the budget catalog.
+    premium_block: int = PREMIUM_BLOCK
+    budget_parts: int = BUDGET_PARTS
 
 
 def brand_key(c: str | F.Column) -> F.Column:
@@ -282,29 +283,6 @@ def fill_zero_matches(ranked: DataFrame, pairs: DataFrame, numbers: DataFrame, k
     return found.withColumn("rank", (F.col("m") + place).cast("int")).filter(F.col("rank") <= k).select("premium_no", "budget_no", "rank")
 
 
-def strengths(keyed: DataFrame) -> DataFrame:
-    """Premium vectors with ``left``: the most that an ingredient and all weaker ones can add to any score.
-
-    An ingredient adds at most its weight times its largest budget weight, and several
-    together at most the length of their part of the vector.
-    """
-    peaks = keyed.filter(F.col("source") == BUDGET).groupBy("ingredient").agg(F.max("unit_weight").alias("peak"))
-    most = F.col("unit_weight") * F.col("peak")
-    weaker = Window.partitionBy("product_no").orderBy(most, "ingredient").rowsBetween(Window.unboundedPreceding, 0)
-    left = F.least(F.sum(most).over(weaker), F.sqrt(F.sum(F.col("unit_weight") * F.col("unit_weight")).over(weaker)))
-    return keyed.filter(F.col("source") == PREMIUM).join(peaks, "ingredient").withColumn("left", left)
-
-
-def add_rest(partial: DataFrame, premium_rest: DataFrame, budget: DataFrame) -> DataFrame:
-    """Complete the scores of ``partial`` by the premium ingredients that they leave out."""
-    p = premium_rest.select(F.col("product_no").alias("premium_no"), "ingredient", F.col("unit_weight").alias("premium_weight"))
-    b = budget.select(F.col("product_no").alias("budget_no"), "ingredient", F.col("unit_weight").alias("budget_weight"))
-    rest = partial.join(p, "premium_no").join(b, ["budget_no", "ingredient"])
-    rest = rest.select("premium_no", "budget_no", (F.col("premium_weight") * F.col("budget_weight")).alias("score"), "same_brand")
-    parts = partial.select("premium_no", "budget_no", "score", "same_brand").unionByName(rest)
-    return parts.groupBy("premium_no", "budget_no").agg(F.sum("score").alias("score"), F.first("same_brand").alias("same_brand"))
-
-
 def contending_pairs(
     keyed: DataFrame, k: int = DEFAULT_K, ceiling: float = DEFAULT_CEILING, plan: JoinPlan = JoinPlan(), slack: float = FIRST_LOOK
 ) -> DataFrame:
@@ -314,26 +292,7 @@ def contending_pairs(
     that share a weighted ingredient. Columns as in :func:`score_pairs`. ``slack`` is the
     most that the ingredients left out of the first look can add; it only shifts work.
     """
-    premium, budget = stored(strengths(keyed), "strengths"), keyed.filter(F.col("source") == BUDGET)
-    # Ranks compare rounded scores, so a pair must stay below by more than the rounding.
-    margin = 10.0 ** (1 - TIE_DECIMALS)
-    leads = F.col("left") > slack
-    first_look = premium.filter(leads).select(keyed.columns).unionByName(budget)
-    promising = Window.partitionBy("premium_no").orderBy(F.col("score").desc(), "budget_no")
-    seeds = score_pairs(first_look, plan, other_brand_only=True).withColumn("place", F.row_number().over(promising))
-    seeds = add_rest(stored(seeds.filter(F.col("place") <= SEEDS * k), "seeds"), premium.filter(~leads), budget)
-    reached = top_k_matches(seeds.filter(F.col("score") < ceiling - margin), k).filter(F.col("rank") == k)
-    reached = reached.select(F.col("premium_no").alias("product_no"), (F.col("score") - margin).alias("floor"))
-    premium = premium.join(reached, "product_no", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
-    premium, leads = stored(premium, "floors"), F.col("left") >= F.col("floor")
-
-    leading = premium.filter(leads).select(keyed.columns).unionByName(budget)
-    rest = premium.groupBy(F.col("product_no").alias("premium_no")).agg(
-        F.first("floor").alias("floor"), F.coalesce(F.max(F.when(~leads, F.col("left"))), F.lit(0.0)).alias("rest")
-    )
-    partial = score_pairs(leading, plan, other_brand_only=True).join(rest, "premium_no")
-    partial = stored(partial.filter(F.col("score") + F.col("rest") >= F.col("floor")), "contenders")
-    return add_rest(partial, premium.filter(~leads), budget)
+    return search_blocks(keyed, k, ceiling, slack, plan.premium_block, plan.budget_parts).withColumn("same_brand", F.lit(False))
 
 
 def unit_vectors(silver: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from lookalike.operators import similarity
+from lookalike.operators import formulas, similarity
 from lookalike.schemas import SILVER
 
 
@@ -86,3 +86,16 @@ def test_few_pairs_are_scored(spark, data_root):
     numbers = similarity.number_products(similarity.product_dimension(silver))
     keyed = similarity.stored(similarity.keyed_vectors(similarity.unit_vectors(silver), numbers), "vectors")
     assert similarity.contending_pairs(keyed).count() * 4 < similarity.score_pairs(keyed, other_brand_only=True).count()
+
+
+def test_search_returns_only_pairs_that_can_be_recommended(spark):
+    silver = silver_of(spark, made_up_products(random.Random(3), 30, 200, 12))
+    numbers = similarity.number_products(similarity.product_dimension(silver))
+    keyed = similarity.stored(similarity.keyed_vectors(similarity.unit_vectors(silver), numbers), "vectors")
+    every_pair = similarity.stored(similarity.score_pairs(keyed), "every-pair")
+    best = similarity.top_k_matches(similarity.exclude_trivial_matches(every_pair))
+    assert best.count() == 90
+    pairs = ["premium_no", "budget_no"]
+    assert sorted(similarity.contending_pairs(keyed).select(pairs).collect()) == sorted(best.select(pairs).collect())
+    near = formulas.near_equal_pairs(keyed, 0.9)
+    assert sorted(near.collect()) == sorted(every_pair.filter("score >= 0.9").select(pairs).collect()) != []
