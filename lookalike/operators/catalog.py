@@ -16,6 +16,7 @@ from lookalike.functions.text import blank_to_null, is_blank
 from lookalike.operators.components import connected_components
 from lookalike.schemas import BUDGET, PREMIUM
 from lookalike.sources.feeds import Landing
+from lookalike.sources.storage import stored
 
 CATALOG_COLUMNS = ["source", "url", "brand", "product_name", "price_eur", "rating", "review_count"]
 PRODUCT_COLUMNS = ["url", "brand", "product_name", "price_eur", "ingredients"]
@@ -200,13 +201,11 @@ def assign_product_ids(products: DataFrame, content: list[str] | None = None) ->
 def explode_silver(products: DataFrame, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
     """Silver: one row per product and canonical ingredient, positions 1..n.
 
-    Tokens are computed once per distinct product row, before its copies are
-    generated; a product without tokens disappears.
+    Tokens are computed once per distinct product row and stored before its copies are
+    generated, since they cost most of the time; a product without tokens disappears.
     """
-    distinct = collapse_copies(products).withColumn("tokens", ingredient_list("ingredients", vocabulary)).filter(
-        F.size("tokens") > 0
-    )
-    with_ids = expand_copies(distinct)
+    distinct = collapse_copies(products).withColumn("tokens", ingredient_list("ingredients", vocabulary)).drop("ingredients")
+    with_ids = expand_copies(stored(distinct, "distinct-products").filter(F.size("tokens") > 0))
     return with_ids.select(
         "product_id", "source", "brand", "product_name", "price_eur", "url",
         F.posexplode("tokens").alias("pos", "ingredient"),
