@@ -80,3 +80,11 @@ def test_unavailable_matches_give_way_to_the_next_best(spark):
     everything = replaced([(url, "Nicht verfügbar") for url in budget])
     assert len(everything) == 6 and set(everything.values()) == {None}
     assert replaced([("b1", None)]) == {}
+
+
+def test_ingredient_texts_are_split_only_once(spark, capsys):
+    silver = catalog.build_silver(shop(spark, {"p1": ("Luxa", "Rose", "Aqua, Urea")}, {"b1": ("Basis", "N1", "Urea, Talc")}))
+    assert silver.count() == 4
+    silver.explain("extended")
+    # Splitting is a chain of replacements; the copies of a product start from its finished list.
+    assert "regexp_replace" not in capsys.readouterr().out
