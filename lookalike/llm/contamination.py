@@ -2,9 +2,10 @@
 
 Every text is read as overlapping passages. Passages and benchmark items become TF-IDF
 vectors over the benchmark's words, and a randomised singular value decomposition of the
-passages of a bounded sample of texts, summed up task by task, gives a small space in
-which related wordings lie close together. Every passage of every text is searched in it. Items near a passage by cosine are candidates; long items are compared part by
-part. A candidate is looked for around the passage, as far as the item is long. It counts
+passages of all texts, summed up task by task, gives a small space in which related
+wordings lie close together. Every passage is searched in it. Items near a passage by
+cosine are candidates; long items are compared part by part. A candidate is looked for
+around the passage, as far as the item is long. It counts
 as a leak if the longest common subsequence covers most of the item, or a good part of it
 together with the item's ending, where the answer stands; rare words weigh more than
 common ones. That also finds reworded items.
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 
 from lookalike.llm import texts as tx
 from lookalike.llm.main_text import common_lines
-from lookalike.llm.samples import bounded_sample
 from lookalike.llm.tables import read_table, store
 
 SEGMENT_WORDS = 20
@@ -40,8 +40,8 @@ ANSWER_PART = 0.25
 ANSWERED = 0.6
 GROUP_BYTES = 1 << 20
 BATCH_WORDS = 200_000
-# Texts from which the space is computed; every text is then searched in it.
-SPACE_TEXTS = 20_000
+# Rows that are added up one by one; longer runs are summed in pieces.
+RUN_ROWS = 32
 # Neighbouring segments whose surroundings are checked together before each is compared alone.
 SEGMENTS_TOGETHER = 8
 BATCH_CELLS = 4_000_000
@@ -76,6 +76,29 @@ def read_items(rows: list[tuple[int, str]]) -> Items:
     return Items([i for i, _ in rows], number, [[number[w] for w in words] for words in kept], context)
 
 
+def run_sums(matrix: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sums of ``matrix[rows]`` over the runs of ``rows`` that begin at ``starts``.
+
+    Adds the first rows of all runs, then the second ones and so on, which is many times
+    faster than ``np.add.reduceat`` over short runs.
+    """
+    sizes = np.diff(starts, append=len(rows))
+    pieces = -(-sizes // RUN_ROWS)
+    if pieces.max(initial=0) > 1:
+        first = np.cumsum(pieces) - pieces
+        inside = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        sums = run_sums(matrix, rows, np.repeat(starts, pieces) + inside * RUN_ROWS)
+        return run_sums(sums, np.arange(len(sums)), first)
+    longest_first = np.argsort(-sizes, kind="stable")
+    starts, longer = starts[longest_first], len(sizes) - np.cumsum(np.bincount(sizes))
+    sums = matrix[rows[starts]]
+    for place, n in enumerate(longer[1:-1].tolist(), 1):
+        sums[:n] += matrix[rows[starts[:n] + place]]
+    out = np.empty_like(sums)
+    out[longest_first] = sums
+    return out
+
+
 @dataclass
 class Segments:
     """The benchmark words of a batch, cut into segments of equal length."""
@@ -87,7 +110,7 @@ class Segments:
 
     def vectors(self, matrix: np.ndarray) -> np.ndarray:
         """For each segment the sum of its words' rows of ``matrix``."""
-        return np.add.reduceat(matrix[self.word], self.starts, axis=0)
+        return run_sums(matrix, self.word, self.starts)
 
     def follows(self) -> np.ndarray:
         """For each segment but the last whether the next one follows it in the text."""
@@ -161,20 +184,19 @@ def _leaks_of(docs: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
     seen = _summed(found, lambda batch: np.bincount(batch.column("codes").flatten().to_numpy(), minlength=size), size)
     rarity = np.log((seen.sum() + 1) / (seen + 1))
     idf = rarity + 1
-    sample = store(bounded_sample(found, "doc_id", SPACE_TEXTS), "space-texts")
     space = np.random.default_rng(5).normal(size=(size, min(DIMENSIONS, size)))
     for _ in range(2):  # the second round sharpens the leading directions
 
         def project(batch: pa.RecordBatch, weighted: np.ndarray = (space * idf[:, None]).astype(np.float32)) -> np.ndarray:
             own = segments(batch)
-            near = np.repeat(own.vectors(weighted), np.diff(own.starts, append=len(own.word)), axis=0)
+            segment = np.repeat(np.arange(len(own.starts)), np.diff(own.starts, append=len(own.word)))
             order = np.argsort(own.word, kind="stable")
             words, first = np.unique(own.word[order], return_index=True)
             out = np.zeros((size, weighted.shape[1]))
-            out[words] = np.add.reduceat(near[order], first, axis=0) * idf[words, None]
+            out[words] = run_sums(own.vectors(weighted), segment[order], first) * idf[words, None]
             return out
 
-        space = np.linalg.qr(_summed(sample, project, space.size).reshape(space.shape) + 1e-9 * space)[0]
+        space = np.linalg.qr(_summed(found, project, space.size).reshape(space.shape) + 1e-9 * space)[0]
 
     def unit(vectors: np.ndarray) -> np.ndarray:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)

@@ -198,6 +198,21 @@ def test_leaks_are_copied_items_not_common_words(spark):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(i, i) for i in range(8)} | {(100, 3)}
 
 
+def test_leak_space_is_computed_from_every_text(spark, monkeypatch):
+    seen, summed = [], contamination._summed
+    monkeypatch.setattr(contamination, "_summed", lambda found, function, size: seen.append(found.count()) or summed(found, function, size))
+    docs = spark.range(20_500).selectExpr("id as doc_id", "concat('the river bends near mill ', id) as text")
+    contamination.find_leaks(docs, spark.createDataFrame([(1, "a river bends slowly near the old mill")], "item_id long, text string"))
+    assert seen == [20_500] * 3
+
+
+def test_sums_of_short_and_long_runs():
+    matrix, pick = np.random.default_rng(1).normal(size=(50, 4)), np.random.default_rng(2)
+    sizes = np.array([1, 5, 32, 33, 3000, 1, 64])
+    rows, starts = pick.integers(0, 50, sizes.sum()), np.cumsum(sizes) - sizes
+    assert np.allclose(contamination.run_sums(matrix, rows, starts), np.add.reduceat(matrix[rows], starts, axis=0))
+
+
 def test_leaks_of_long_items_are_found(spark):
     pick = random.Random(12)
     words = ["".join(pick.choices("abcdefghik", k=6)) for _ in range(3000)]
