@@ -1,10 +1,10 @@
 """Main text of web pages by comparing each page with its neighbours on the site.
 
 Pages whose URL paths stand next to each other within a host come from the same
-template. Where the markup names no article, the text lines of neighbouring pages are
-aligned by longest common subsequence, and lines that both have are deleted as parts of
-the template. Menus, footers, adverts and the like are no main text even if they are
-unique. Lines of a marked article always stay: an ordinary sentence may well stand in
+template. On every page, the text lines outside a marked article are aligned with those of
+its neighbours by longest common subsequence, and lines that both have are deleted as parts
+of the template. Of the lines that are left, menus, footers, adverts and the like are no main
+text either. Lines of a marked article always stay: an ordinary sentence may well stand in
 two neighbouring articles.
 """
 
@@ -14,9 +14,10 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.llm.neighbours import with_next
@@ -141,23 +142,31 @@ def template_lines(left: Sequence[int], right: Sequence[int]) -> tuple[list[int]
     return tuple([i for pair in pairs for i in range(starts[side][pair[side]], ends[side][pair[side]])] for side in (0, 1))
 
 
+def _numbered(lines: list[tuple[str, str]]) -> list[dict[str, str | int | None]]:
+    """The lines of a page; those outside an article are numbered from 0."""
+    number = count()
+    return [{"text": text, "place": place, "outside": None if place == ARTICLE else next(number)} for text, place in lines]
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("text", pa.string()), ("place", pa.string())]))
+    kind = pa.list_(pa.struct([("text", pa.string()), ("place", pa.string()), ("outside", pa.int32())]))
     for batch in batches:
-        lines = [[{"text": text, "place": place} for text, place in page_lines(html)] for html in batch.column("html").to_pylist()]
+        lines = [_numbered(page_lines(html)) for html in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(lines, kind)], ["page_id", "url", "lines"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Template lines of pages without an article, from a pair of neighbours."""
+    """Template lines of both pages of each pair of neighbours."""
     for batch in batches:
         rows, shared = [], []
         for row in batch.to_pylist():
-            if row["host"] and row["host"] == row["next_host"] and not (row["marked"] and row["next_marked"]):
-                pair = template_lines(row["hashes"], row["next_hashes"])
-                sides = (("row", "marked"), ("next_row", "next_marked"))
-                for (number, marked), lines in zip(sides, pair, strict=True):
-                    if not row[marked] and lines:
+            if row["host"] and row["host"] == row["next_host"]:
+                # An article is something that its page alone has.
+                left = [*row["hashes"], *["article"] * row["marked"]]
+                right = [*row["next_hashes"], *["next article"] * row["next_marked"]]
+                pair = template_lines(left, right)
+                for number, lines in zip(("row", "next_row"), pair, strict=True):
+                    if lines:
                         rows.append(row[number])
                         shared.append(lines)
         yield pa.RecordBatch.from_pydict({"row": pa.array(rows, pa.int64()), "shared": pa.array(shared, pa.list_(pa.int32()))})
@@ -166,13 +175,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text``.
 
-    Reads ``page_id``, ``url`` and ``html`` and returns one row for each input row. If a
-    page has an article, its lines are the text, otherwise all lines outside template
-    parts that no neighbour shares. Lines are joined by a line feed. A null or empty page
-    gives an empty text, a page without URL has no neighbours.
+    Reads ``page_id``, ``url`` and ``html`` and returns one row for each input row. The text
+    has the lines of marked articles and those outside template parts that no neighbour
+    shares, joined by a line feed. A null or empty page gives an empty text, a page without
+    URL has no neighbours.
     """
     parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
-        _parse, "page_id long, url string, lines array<struct<text:string,place:string>>"
+        _parse, "page_id long, url string, lines array<struct<text:string,place:string,outside:int>>"
     )
     parsed = parsed.withColumn("marked", F.exists("lines", lambda line: line.place == ARTICLE))
     parsed = store(parsed.withColumn("row", F.monotonically_increasing_id()), "page-lines")
@@ -189,11 +198,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     shared = with_next(ordered, "number", ["host", "row", "marked", "hashes"]).mapInArrow(_shared, "row long, shared array<int>")
     shared = shared.groupBy("row").agg(F.flatten(F.collect_list("shared")).alias("shared"))  # from two neighbours at most
 
-    # Only pages without an article need their shared lines, so no other text is shuffled.
-    kept = F.filter("lines", lambda line: line.place == ARTICLE)
-    open_ = F.filter("lines", lambda line, i: (line.place == OPEN) & ~F.array_contains(F.coalesce("shared", F.array().cast("array<int>")), i))
-    chosen = [parsed.where("marked").withColumn("chosen", kept), parsed.where("not marked").join(shared, "row", "left").withColumn("chosen", open_)]
-    chosen = chosen[0].select("page_id", "url", "chosen").union(chosen[1].select("page_id", "url", "chosen"))
+    # Only open lines depend on what neighbours share, so no other page's text is shuffled.
+    def own(shared: Column) -> Column:
+        return F.filter("lines", lambda line: (line.place == ARTICLE) | (line.place == OPEN) & ~F.array_contains(shared, line.outside))
+
+    none, is_open = F.array().cast("array<int>"), F.exists("lines", lambda line: line.place == OPEN)
+    chosen = parsed.where(~is_open).select("page_id", "url", own(none).alias("chosen")).union(
+        parsed.where(is_open).join(shared, "row", "left").select("page_id", "url", own(F.coalesce("shared", none)).alias("chosen"))
+    )
     return chosen.select("page_id", "url", F.array_join(F.transform("chosen", lambda line: line.text), "\n").alias("text"))
 
 

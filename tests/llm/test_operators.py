@@ -141,6 +141,15 @@ def test_main_text_keeps_sentences_repeated_inside_neighbouring_articles(spark):
     assert {row.page_id: row.text for row in found} == expected
 
 
+def test_main_text_beside_an_article_is_compared_with_neighbours(spark):
+    html = "<div>Shop</div><h1>Headline {0}</h1><article><p>Story {0}.</p><p>So it goes.</p></article><div>Legal</div>"
+    rows = [(i, f"http://a.example/x/{i}", html.format(i)) for i in range(3)]
+    rows += [(i, f"http://b.example/x/{i}", f"<div>Shop</div><article>Story {i}.</article><div>Legal</div>") for i in (3, 4)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {i: f"Headline {i}\nStory {i}.\nSo it goes." for i in range(3)} | {i: f"Story {i}." for i in (3, 4)}
+    assert {row.page_id: row.text for row in found} == expected
+
+
 def test_template_lines_of_long_equal_tables():
     cells = [1] * 50_000
     assert main_text.template_lines([0, *cells, 2], [5, *cells, 3]) == (list(range(1, 50_001)),) * 2
