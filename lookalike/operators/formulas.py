@@ -10,6 +10,7 @@ from lookalike.functions.text import blank_to_null
 from lookalike.operators import similarity
 from lookalike.operators.blocks import near_equal_blocks
 from lookalike.operators.components import connected_components
+from lookalike.operators.ordering import number_rows
 from lookalike.schemas import BUDGET, PREMIUM
 from lookalike.sources.feeds import Landing
 from lookalike.sources.storage import stored
@@ -55,14 +56,20 @@ def ingredient_cooccurrence(silver: DataFrame) -> DataFrame:
 
     Products with the same ingredients are counted first and paired once. A long list is
     split into one row per ingredient and spread over tasks before its pairs are made.
+    Ingredients are numbered in the order of their names, so that lists and pairs are small.
     """
-    lists = silver.groupBy("source", "product_id").agg(F.array_sort(F.collect_set("ingredient")).alias("list"))
+    rows = silver.select("source", "product_id", "ingredient")
+    numbers = number_rows(rows.select("ingredient").distinct(), [F.col("ingredient")], "ingredient_no")
+    lists = rows.join(numbers, "ingredient", "left").groupBy("source", "product_id").agg(F.array_sort(F.collect_set("ingredient_no")).alias("list"))
     counts = {f"n_{source}": F.count_if(F.col("source") == source) for source in (PREMIUM, BUDGET)}
     lists = stored(lists.groupBy("list").agg(*(n.alias(name) for name, n in counts.items())), "ingredient-lists")
     totals = lists.agg(*(F.sum(name).alias(name.replace("n_", "all_")) for name in counts))
-    heads = lists.select("*", F.posexplode("list").alias("place", "ingredient_a")).repartition("ingredient_a", "place")
-    pairs = heads.select("ingredient_a", F.explode(F.expr("slice(list, place + 2, size(list))")).alias("ingredient_b"), *counts)
-    pairs = pairs.groupBy("ingredient_a", "ingredient_b").agg(*(F.sum(name).alias(name) for name in counts))
+    heads = lists.select("*", F.posexplode("list").alias("place", "a"))
+    heads = heads.select("a", "place", F.expr("slice(list, place + 2, size(list))").alias("others"), *counts).repartition("a", "place")
+    pairs = heads.select("a", F.explode("others").alias("b"), *counts)
+    pairs = pairs.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in counts))
+    for side in ("a", "b"):
+        pairs = pairs.join(numbers.select(F.col("ingredient_no").alias(side), F.col("ingredient").alias(f"ingredient_{side}")), side)
     # One row of totals.
     found = pairs.crossJoin(F.broadcast(totals))
     shares = {f"{source}_share": F.try_divide(F.col(f"n_{source}").cast("double"), F.col(f"all_{source}")) for source in (PREMIUM, BUDGET)}

@@ -73,3 +73,12 @@ def test_cooccurrence_equals_counting_pairs(spark):
         premium, budget = (counts[source][pair] for source in ("premium", "budget"))
         assert (row.n_premium, row.n_budget) == (premium, budget)
         assert math.isclose(row.share_gap, premium / size["premium"] - budget / size["budget"], abs_tol=1e-12)
+
+
+def test_lists_of_ingredient_pairs_hold_numbers(spark, monkeypatch):
+    kept, stored = [], formulas.stored
+    monkeypatch.setattr(formulas, "stored", lambda df, name: kept.append(dict(df.dtypes)["list"]) or stored(df, name))
+    products = [("p", "premium", "A", "u", ["Z", "X", "Y"]), ("b", "budget", "B", "v", ["Y", "Z"])]
+    rows = formulas.ingredient_cooccurrence(silver_of(spark, products)).collect()
+    assert sorted((row.ingredient_a, row.ingredient_b, row.n_premium, row.n_budget) for row in rows) == [("X", "Y", 1, 0), ("X", "Z", 1, 0), ("Y", "Z", 1, 1)]
+    assert kept == ["array<int>"]
