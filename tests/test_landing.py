@@ -98,3 +98,12 @@ def test_match_changes(spark):
     found = {tuple(row) for row in serving.match_changes(old, new).collect()}
     assert found == {("p", "b", 2, None, "dropped"), ("p", "c", 3, 2, "moved"), ("p", "d", None, 3, "added")}
     assert serving.match_changes(old, old).collect() == []
+
+
+def test_silver_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "CSV_FILE_ROWS", 3)
+    silver = catalog.build_silver(shop(spark, PREMIUM, BUDGET)).coalesce(1)
+    storage.write_silver(silver, str(tmp_path / "silver"), fmt="csv")
+    assert len(storage.data_files(spark, str(tmp_path / "silver" / "source=budget"), ".csv")) > 1
+    back = storage.read_silver(spark, str(tmp_path / "silver"), fmt="csv", sources=["premium", "budget"])
+    assert sorted(back.select("url", "ingredient", "position").collect()) == sorted(silver.select("url", "ingredient", "position").collect())
