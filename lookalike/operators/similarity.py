@@ -90,8 +90,12 @@ def ingredient_idf(silver: DataFrame) -> DataFrame:
 
 
 def tfidf_weights(silver: DataFrame, idf: DataFrame | None = None) -> DataFrame:
-    """One row per silver row with ``tf``, ``idf`` and ``tfidf``."""
-    idf = ingredient_idf(silver) if idf is None else idf
+    """One row per silver row with ``tf``, ``idf`` and ``tfidf``.
+
+    The frequencies are stored first. Spark then knows their size and, if they are small,
+    sends them to the silver rows, which stay where they are.
+    """
+    idf = stored(ingredient_idf(silver), "frequencies") if idf is None else idf
     tf = F.try_divide(F.lit(1.0), F.coalesce(F.col("position"), F.lit(MISSING_POSITION)).cast("double"))
     return silver.join(idf.select("ingredient", "idf", "premium_df", "budget_df"), "ingredient", "left").select(
         *silver.columns,

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lookalike.operators import quality, serving, similarity
+from test_search import silver_of
 from worked_example import PRODUCTS, silver
 
 
@@ -142,3 +143,15 @@ def test_bounded_search_loses_no_match(spark, slack):
     found = similarity.approx_top_matches(unit, numbers, dimension, slack=slack)
     wanted = ["premium_id", "budget_id", "cosine_similarity", "rank"]
     assert sorted(found.select(wanted).collect()) == sorted(exact.select(wanted).collect())
+
+
+def test_silver_rows_are_not_moved_to_weigh_them(spark):
+    products = [(f"p{i}", "budget", f"Brand {i}", f"https://b.example/{i * 7919}", ["X", "Y", "Z"][: 1 + i % 3]) for i in range(3000)]
+    silver = similarity.stored(silver_of(spark, products), "silver")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        plan = similarity.tfidf_weights(silver)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
