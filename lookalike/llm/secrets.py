@@ -82,6 +82,9 @@ def fit_ratio(samples: DataFrame) -> np.ndarray:
 
     ``samples`` has ``value`` and ``is_random`` (0 or 1). The pairs are counted by Spark.
     Unseen pairs count a little, so without samples all ratios are 0.
+
+    Equal strings are gathered first. That shuffle also parts the counting from the Python
+    function that may have made the strings; in one stage, each would keep a process per core.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +94,15 @@ def fit_ratio(samples: DataFrame) -> np.ndarray:
             sign = _SIGN[texts.data]
             owner = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))
             within = owner[:-1] == owner[1:]
-            label = batch.column("is_random").to_numpy()[owner[:-1][within]]
-            np.add.at(total, (label, (sign[:-1] * _SIGNS + sign[1:])[within]), 1)
+            owner = owner[:-1][within]
+            label, times = (batch.column(name).to_numpy()[owner] for name in ("is_random", "times"))
+            np.add.at(total, (label, (sign[:-1] * _SIGNS + sign[1:])[within]), times)
         yield pa.RecordBatch.from_pydict(
             {"is_random": np.repeat([0, 1], _SIGNS * _SIGNS).astype(np.int32), "pair": np.tile(np.arange(_SIGNS * _SIGNS, dtype=np.int32), 2), "n": total.ravel()}
         )
 
-    counted = samples.select("value", F.col("is_random").cast("int")).mapInArrow(pairs, "is_random int, pair int, n double")
+    strings = samples.groupBy("value", F.col("is_random").cast("int").alias("is_random")).agg(F.count("*").alias("times"))
+    counted = strings.mapInArrow(pairs, "is_random int, pair int, n double")
     total = np.full((2, _SIGNS * _SIGNS), 0.5)
     for row in counted.where("n > 0").groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect():
         total[row.is_random, row.pair] += row.n

@@ -292,3 +292,22 @@ def test_similarity_is_the_share_of_common_n_grams():
         own = grams(value) & known
         expected = [len(own & grams(mark)) / (max(len(own), 1) * len(grams(mark))) ** 0.5 for mark in marks]
         assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_secret_model_counts_apart_from_the_function_that_finds_strings(spark, monkeypatch):
+    # Made up for the test: none of these is a real credential.
+    docs = spark.createDataFrame([(i, f"token = {'q7Zk2Xv9Lm4T' * 2} and ordinary words") for i in range(8)], "doc_id long, text string")
+    samples, plans = secrets.sample_strings(docs), []
+    kind = type(samples)
+    monkeypatch.setattr(kind, "mapInArrow", lambda self, *a, f=kind.mapInArrow: plans.append(self._jdf.queryExecution().executedPlan().toString()) or f(self, *a))
+    once = secrets.fit_ratio(samples)
+    # Each Python function of a stage keeps a process of its own on every core.
+    assert "Exchange" in plans[0].split("MapInArrow")[0]
+    rows = samples.collect()
+    assert len(rows) > len(set(rows))
+    plain = np.full((2, secrets._SIGNS, secrets._SIGNS), 0.5)
+    for value, is_random in rows:
+        sign = secrets._SIGN[np.frombuffer(value.encode(), dtype=np.uint8)]
+        np.add.at(plain[is_random], (sign[:-1], sign[1:]), 1)
+    chance = plain / plain.sum(axis=2, keepdims=True)
+    assert np.allclose(once, np.log(chance[1] / chance[0]))
