@@ -99,3 +99,17 @@ def test_search_returns_only_pairs_that_can_be_recommended(spark):
     assert sorted(similarity.contending_pairs(keyed).select(pairs).collect()) == sorted(best.select(pairs).collect())
     near = formulas.near_equal_pairs(keyed, 0.9)
     assert sorted(near.collect()) == sorted(every_pair.filter("score >= 0.9").select(pairs).collect()) != []
+
+
+def test_all_pairs_are_scored_without_moving_them(spark):
+    silver = silver_of(spark, made_up_products(random.Random(4), 30, 200, 12))
+    dimension = similarity.product_dimension(silver)
+    numbers = similarity.stored(similarity.number_products(dimension), "numbers")
+    keyed = similarity.stored(similarity.keyed_vectors(similarity.unit_vectors(silver), numbers), "vectors")
+    pairs = similarity.score_pairs(keyed)
+    joined = similarity.score_pairs(keyed, similarity.JoinPlan(strategy="salted", pairs_per_task=50))
+    found, wanted = ({(r.premium_no, r.budget_no): (round(r.score, 9), r.same_brand) for r in rows.collect()} for rows in (pairs, joined))
+    assert found == wanted and len(found) == pairs.count() > 1000
+    plan = similarity.describe_pairs(pairs, numbers, dimension)._jdf.queryExecution().executedPlan().toString()
+    above_scores = plan.split("FlatMapCoGroupsInArrow")[0]
+    assert "BroadcastHashJoin" in above_scores and "hashpartitioning(premium_no" not in plan and "hashpartitioning(budget_no" not in plan
