@@ -96,7 +96,10 @@ def _java(pattern: str) -> str:
 
 
 _LABELS_REGEX = "(?iU)^" + "".join(f"(?:{_java(p)})?{WS}*" for p in LABEL_PATTERNS)
-_SEPARATORS_REGEX = rf"(?U){WS}*[|*·•.]{WS}*"
+# These run after all whitespace has become plain spaces, which are much faster to look for.
+_SEPARATORS_REGEX = " *[|*·•.] *"
+_PARENTHETICAL_REGEX = r" *\([^),]*\)"
+_PERCENTAGE_REGEX = r"(?U)(?<=[^, ]) +\d+\.?\d* *%"
 _COLOUR_CODE_REGEX = rf"(?U)^CI{WS}+\d+$"
 
 
@@ -116,13 +119,11 @@ def normalize_list_text(c: Column | str) -> Column:
     The separators are one character class: a run of whitespace next to any
     separator goes with it either way.
     """
-    collapsed = collapse_whitespace(c)
-    out = F.regexp_replace(collapsed, _LABELS_REGEX, "")
+    out = F.regexp_replace(collapse_whitespace(c), _LABELS_REGEX, "")
     for pattern in WATER_PARENTHETICALS:
         out = F.regexp_replace(out, "(?iU)" + pattern, "")
     out = F.regexp_replace(out, _SEPARATORS_REGEX, ",")
-    out = strip_unicode(F.upper(out))
-    return F.when(F.coalesce(F.trim(collapsed) == "", F.lit(True)), F.lit("")).otherwise(out)
+    return F.coalesce(F.trim(F.upper(out)), F.lit(""))
 
 
 def split_ingredients(normalized: Column | str) -> Column:
@@ -196,8 +197,8 @@ def _clean_protected_text(protected: Column) -> Column:
     """
     out = F.regexp_replace(protected, r"/[^,]*", "")
     out = F.regexp_replace(out, r"\\[^,]*", "")
-    out = F.regexp_replace(out, rf"(?U){WS}*\([^),]*\)", "")
-    return F.regexp_replace(out, rf"(?U)(?<=[^,\s\x1c-\x1f]){WS}+\d+\.?\d*{WS}*%", "")
+    out = F.regexp_replace(out, _PARENTHETICAL_REGEX, "")
+    return F.regexp_replace(out, _PERCENTAGE_REGEX, "")
 
 
 def cleaned_tokens(c: Column | str) -> Column:
@@ -207,7 +208,7 @@ def cleaned_tokens(c: Column | str) -> Column:
     """
     protected = F.regexp_replace(normalize_list_text(c), r"(?U)(\d),(\d)", "$1" + _PROTECTED + "$2")
     pieces = F.split(_clean_protected_text(protected), ",", -1)
-    return F.transform(pieces, lambda t: strip_unicode(F.replace(t, F.lit(_PROTECTED), F.lit(","))))
+    return F.transform(pieces, lambda t: F.trim(F.replace(t, F.lit(_PROTECTED), F.lit(","))))
 
 
 def canonical_tokens(cleaned: Column | str, vocabulary: Vocabulary = VOCABULARY) -> Column:

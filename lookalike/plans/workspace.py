@@ -1,19 +1,20 @@
 """Materialised layers of one input folder, shared by the reports over it.
 
-Silver and gold are computed once per session and state of the input folder and cut
-from their lineage with a reliable checkpoint, so the many reports over them do not
-re-run the ETL and the similarity join. When a table changes, they are computed anew.
+The tokens of all products and gold are computed once per session and state of the input
+folder and stored, so the many reports over them do not re-run the ETL and the similarity
+join. When a table changes, they are computed anew. Silver and its weights have a row per
+product and ingredient; they are derived from the tokens wherever they are read, which costs
+less than storing them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookalike.config import checkpoint_dir
 from lookalike.operators import catalog, serving, similarity
 from lookalike.schemas import FEEDS
 from lookalike.sources.feeds import Landing
-from lookalike.sources.storage import modification_times
+from lookalike.sources.storage import modification_times, stored
 
 _CACHE: dict[tuple[int, str], tuple[tuple[int, ...], "Workspace"]] = {}
 
@@ -36,24 +37,26 @@ class Workspace:
     def clear() -> None:
         _CACHE.clear()
 
-    def _materialise(self, name: str, build) -> DataFrame:
+    def _once(self, name: str, build) -> DataFrame:
         if name not in self._layers:
-            checkpoint_dir(self.spark)
-            self._layers[name] = build().checkpoint(eager=True)
+            self._layers[name] = build()
         return self._layers[name]
 
+    def _materialise(self, name: str, build) -> DataFrame:
+        return self._once(name, lambda: stored(build(), name))
+
     @property
     def silver(self) -> DataFrame:
-        """Silver, hash-partitioned by product id."""
-        return self._materialise("silver", lambda: catalog.build_silver(self.landing).repartition("product_id"))
+        """Silver, with all rows of a product in one task."""
+        return self._once("silver", lambda: catalog.build_silver(self.landing))
 
     @property
     def weights(self) -> DataFrame:
-        return self._materialise("weights", lambda: similarity.tfidf_weights(self.silver))
+        return self._once("weights", lambda: similarity.tfidf_weights(self.silver))
 
     @property
     def unit(self) -> DataFrame:
-        return self._materialise("unit", lambda: similarity.normalize_vectors(self.weights))
+        return self._once("unit", lambda: similarity.normalize_vectors(self.weights))
 
     @property
     def dimension(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Product master, formula changes, savings over time and replacements. All rows are made up for the test."""
 
 from lookalike.operators import availability, catalog, formulas, pricing, similarity
+from lookalike.plans.workspace import Workspace
 from lookalike.schemas import GOLD
 from made_landing import START, landing_of, shop
 
@@ -88,3 +89,17 @@ def test_ingredient_texts_are_split_only_once(spark, capsys):
     silver.explain("extended")
     # Splitting is a chain of replacements; the copies of a product start from its finished list.
     assert "regexp_replace" not in capsys.readouterr().out
+
+
+def small_shop(spark):
+    return shop(spark, {"p1": ("Luxa", "Rose", "Aqua, Urea, Mica")}, {"b1": ("Basis", "N1", "Urea, Talc"), "b2": ("Basis", "N2", "Talc, Mica")})
+
+
+def test_only_tokens_and_frequencies_of_silver_are_stored(spark, tmp_path):
+    landing = small_shop(spark)
+    for name, table in {"deliveries": landing.deliveries, **landing.feeds}.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    layers = Workspace(spark, str(tmp_path))
+    assert layers.unit.count() == layers.silver.count() == 7
+    read = layers.unit.inputFiles()
+    assert read and all("/distinct-products-" in file or "/frequencies-" in file for file in read)
