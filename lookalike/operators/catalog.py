@@ -24,6 +24,8 @@ PRODUCT_COLUMNS = ["url", "brand", "product_name", "price_eur", "ingredients"]
 # Copies of one product row are numbered in chunks of this size, so that a
 # group of identical rows is spread over many tasks instead of one.
 ID_CHUNK = 4096
+# Products per task while their ingredients are listed row by row.
+TASK_PRODUCTS = 16384
 
 
 def conform_premium_listing(listing: DataFrame) -> DataFrame:
@@ -203,9 +205,13 @@ def explode_silver(products: DataFrame, vocabulary: Vocabulary = VOCABULARY) ->
 
     Tokens are computed once per distinct product row and stored before its copies are
     generated, since they cost most of the time; a product without tokens disappears.
+    Products are dealt out by id while each is still one row. So later steps find all rows
+    of a product in one task, and silver is cheap to derive again wherever it is used.
     """
     distinct = collapse_copies(products).withColumn("tokens", ingredient_list("ingredients", vocabulary)).drop("ingredients")
-    with_ids = expand_copies(stored(distinct, "distinct-products").filter(F.size("tokens") > 0))
+    distinct = stored(distinct, "distinct-products").filter(F.size("tokens") > 0)
+    tasks = (distinct.agg(F.sum("n_copies")).first()[0] or 0) // TASK_PRODUCTS + 1
+    with_ids = expand_copies(distinct).repartition(tasks, "product_id")
     return with_ids.select(
         "product_id", "source", "brand", "product_name", "price_eur", "url",
         F.posexplode("tokens").alias("pos", "ingredient"),

@@ -103,3 +103,9 @@ def test_only_tokens_and_frequencies_of_silver_are_stored(spark, tmp_path):
     assert layers.unit.count() == layers.silver.count() == 7
     read = layers.unit.inputFiles()
     assert read and all("/distinct-products-" in file or "/frequencies-" in file for file in read)
+
+
+def test_norms_leave_the_ingredient_rows_where_they_are(spark, capsys):
+    similarity.unit_vectors(catalog.build_silver(small_shop(spark))).explain()
+    # Products are dealt out on purpose, as one row each; Spark adds no shuffle of its own.
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
