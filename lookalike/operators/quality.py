@@ -139,12 +139,13 @@ def silver_profile(silver: DataFrame, approximate: bool = False, rsd: float = 0.
 
 
 def matrix_sparsity(weights: DataFrame) -> DataFrame:
-    """Shape of the product-by-ingredient matrix and its percentage of zero cells."""
-    agg = weights.agg(
-        F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct("ingredient").alias("n_ingredients"),
-        F.count_if(F.col("tfidf") != 0).alias("nonzero_cells"),
-    )
+    """Shape of the product-by-ingredient matrix and its percentage of zero cells.
+
+    Cells are counted per ingredient first, so no row is copied for a second distinct count.
+    """
+    columns = weights.groupBy("ingredient").agg(F.count_if(F.col("tfidf") != 0).alias("nonzero"))
+    columns = columns.agg(F.count("ingredient").alias("n_ingredients"), F.coalesce(F.sum("nonzero"), F.lit(0)).alias("nonzero_cells"))
+    agg = weights.select("product_id").distinct().agg(F.count("product_id").alias("n_products")).crossJoin(columns)
     cells = F.col("n_products").cast("double") * F.col("n_ingredients")
     return agg.select(
         F.col("n_products").cast("bigint"),

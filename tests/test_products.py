@@ -1,6 +1,6 @@
 """Product master, formula changes, savings over time and replacements. All rows are made up for the test."""
 
-from lookalike.operators import availability, catalog, formulas, pricing, similarity
+from lookalike.operators import availability, catalog, formulas, pricing, quality, similarity
 from lookalike.plans.workspace import Workspace
 from lookalike.schemas import GOLD
 from made_landing import START, landing_of, shop
@@ -109,3 +109,11 @@ def test_norms_leave_the_ingredient_rows_where_they_are(spark, capsys):
     similarity.unit_vectors(catalog.build_silver(small_shop(spark))).explain()
     # Products are dealt out on purpose, as one row each; Spark adds no shuffle of its own.
     assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+
+def test_cells_are_counted_without_copying_rows(spark, capsys):
+    weights = similarity.tfidf_weights(catalog.build_silver(small_shop(spark)))
+    quality.matrix_sparsity(weights).explain()
+    assert "Expand" not in capsys.readouterr().out
+    empty = quality.matrix_sparsity(weights.limit(0)).first()
+    assert (empty.n_products, empty.n_ingredients, empty.nonzero_cells, empty.zero_percent) == (0, 0, 0, None)
