@@ -271,7 +271,8 @@ def _by_blocks(
     """
     fields = [("premium_no", pa.int32()), ("budget_no", pa.int32()), ("score", pa.float64()), ("same_brand", pa.bool_())]
     fields = pa.schema(fields if with_brands else fields[:3])
-    numbers = number_rows(keyed.select("ingredient").distinct(), [F.col("ingredient")], "ingredient_no")
+    # Stored, so that Spark knows their size and can send them to the vectors.
+    numbers = stored(number_rows(keyed.select("ingredient").distinct(), [F.col("ingredient")], "ingredient_no"), "ingredient-numbers")
     items = keyed.join(numbers, "ingredient").groupBy("source", "product_no", "brand_no").agg(
         F.array_sort(F.collect_list(F.struct("ingredient_no", "unit_weight"))).alias("items")
     )

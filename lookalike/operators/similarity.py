@@ -364,7 +364,7 @@ def find_dupes(
     plan: JoinPlan = JoinPlan(),
 ) -> DataFrame:
     """Gold: for every premium product, its k most similar budget products of another brand."""
-    dimension = product_dimension(silver)
+    dimension = stored(product_dimension(silver), "products")
     numbers = number_products(dimension)
     ranked = rank_matches(unit_vectors(silver), numbers, k, ceiling, plan)
     return attach_product_metadata(ranked, numbers, dimension)

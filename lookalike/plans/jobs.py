@@ -61,9 +61,6 @@ def find_dupes(
 ) -> dict:
     """Silver to gold: writes the pair table, fails when it is empty, returns the run summary."""
     silver = storage.read_silver(spark, silver_path, sources=[PREMIUM, BUDGET])
-    # One shuffle by product puts every product's rows in one task: norms,
-    # dimension rows and the broadcast pair sums then need no further exchange.
-    silver = silver.repartition("product_id")
     gold = similarity.find_dupes(silver, k, ceiling, plan)
     storage.write_gold(gold, gold_path)
     written = storage.read_gold(spark, gold_path)

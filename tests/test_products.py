@@ -117,3 +117,8 @@ def test_cells_are_counted_without_copying_rows(spark, capsys):
     assert "Expand" not in capsys.readouterr().out
     empty = quality.matrix_sparsity(weights.limit(0)).first()
     assert (empty.n_products, empty.n_ingredients, empty.nonzero_cells, empty.zero_percent) == (0, 0, 0, None)
+
+
+def test_matches_get_their_product_columns_without_reading_silver_again(spark):
+    read = similarity.find_dupes(catalog.build_silver(small_shop(spark))).inputFiles()
+    assert read and not any("/distinct-products-" in file for file in read)
