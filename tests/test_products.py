@@ -122,3 +122,11 @@ def test_cells_are_counted_without_copying_rows(spark, capsys):
 def test_matches_get_their_product_columns_without_reading_silver_again(spark):
     read = similarity.find_dupes(catalog.build_silver(small_shop(spark))).inputFiles()
     assert read and not any("/distinct-products-" in file for file in read)
+
+
+def test_only_served_budget_products_are_explained(spark, capsys):
+    silver = catalog.build_silver(small_shop(spark))
+    explained = similarity.match_explanations(similarity.find_dupes(silver, k=1), similarity.unit_vectors(silver))
+    assert [(r.budget_url, r.ingredient) for r in explained.collect()] == [("b1", "UREA")]
+    explained.explain()
+    assert "LeftSemi" in capsys.readouterr().out
